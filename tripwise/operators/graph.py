@@ -38,7 +38,7 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
 
 
 def station_importance_rank(
-    facts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200
+    facts: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 200
 ) -> DataFrame:
     """Weighted PageRank with teleport (1 - damping) / N and dangling mass spread evenly.
 
@@ -51,9 +51,9 @@ def station_importance_rank(
     if n == 0:
         return nodes.select("station_id", F.lit(0.0).alias("rank"))
     edges = directed_edges(facts)
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("W"))
+    out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (c("w") / c("W")).alias("p")).checkpoint(eager=True)
+        edges.join(out_weight, "src").select("src", "dst", (c("w") / c("out_w")).alias("p")).checkpoint(eager=True)
     )
     dangling_nodes = nodes.join(out_weight.select(c("src").alias("station_id")), "station_id", "left_anti").select(
         "station_id", F.lit(True).alias("dangling")

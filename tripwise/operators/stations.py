@@ -199,3 +199,20 @@ def top_destinations_per_station(facts: DataFrame, k: int = 5) -> DataFrame:
         .where(c("rank") <= k)
         .select("start_station_id", c("rank").cast("int").alias("rank"), "end_station_id", "trips")
     )
+
+
+def top_stations_per_month(facts: DataFrame, k: int = 10) -> DataFrame:
+    """Per start month, the k start stations with the most departures; ties to the smaller id.
+
+    Counts are aggregated first, so each month's window holds at most one row per station.
+    """
+    c = F.col
+    counts = facts.groupBy(
+        F.trunc(c("started_at").cast("date"), "month").alias("month"), "start_station_id"
+    ).agg(F.count(F.lit(1)).alias("departures"))
+    w = Window.partitionBy("month").orderBy(c("departures").desc(), c("start_station_id"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(c("rank") <= k)
+        .select("month", c("rank").cast("int").alias("rank"), "start_station_id", "departures")
+    )

@@ -171,3 +171,21 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 def month_lines(lines: DataFrame, month: dt.date) -> DataFrame:
     """The lines of one month's landing files."""
     return lines.where(month_path_filter(month)).where(file_month(F.col("file_path")) == F.lit(month.isoformat()).cast("date"))
+
+
+def late_rows_audit(lines: DataFrame) -> DataFrame:
+    """Per landing-file month: accepted records, and those starting before, after or without a start."""
+    c = F.col
+    months = lines.select(file_month(c("file_path")).alias("file_month")).distinct().where(c("file_month").isNotNull())
+    parsed = parse_landing(lines).where(c("reason").isNull())
+    start_month = F.trunc(c("started_at").cast("date"), "month")
+    counts = parsed.groupBy("file_month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(start_month < c("file_month")).alias("before_month"),
+        F.count_if(start_month > c("file_month")).alias("after_month"),
+        F.count_if(c("started_at").isNull()).alias("null_start"),
+    )
+    names = ["records", "before_month", "after_month", "null_start"]
+    return months.join(counts, "file_month", "left").select(
+        "file_month", *[F.coalesce(c(n), F.lit(0)).cast("long").alias(n) for n in names]
+    )
