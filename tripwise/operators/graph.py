@@ -2,8 +2,10 @@
 
 Both are iterative DataFrame jobs over the aggregated edge list (one row per
 station pair, bounded by the station catalogue however many trips there are).
-Each iteration is one small join and aggregate; lineage is cut with a reliable
-checkpoint every few iterations so a lost executor never replays the loop.
+Each iteration is one small join and aggregate whose result is written with a
+reliable checkpoint: the next iteration reads that copy, so neither the plan nor
+the lineage grows with the number of iterations, and a lost executor never
+replays the loop.
 """
 
 from __future__ import annotations
@@ -11,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 8
-
-
 def station_nodes(facts: DataFrame) -> DataFrame:
     """Every station id that starts or ends a fact."""
     return (
@@ -31,12 +30,6 @@ def directed_edges(facts: DataFrame) -> DataFrame:
     )
 
 
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    if step % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def station_importance_rank(
     facts: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 200
 ) -> DataFrame:
@@ -66,7 +59,7 @@ def station_importance_rank(
     dangling_mass = 0.0
     row = ranks.agg(F.sum(F.when(c("dangling"), c("rank")).otherwise(0.0))).first()
     dangling_mass = float(row[0] or 0.0)
-    for step in range(1, max_iter + 1):
+    for _ in range(max_iter):
         flow = (
             transitions.join(ranks.select(c("station_id").alias("src"), "rank"), "src")
             .groupBy(c("dst").alias("station_id"))
@@ -82,12 +75,11 @@ def station_importance_rank(
                 c("rank").alias("_old"),
             )
         )
-        updated = _cut(updated, step)
+        updated = updated.checkpoint(eager=True)
         stats = updated.agg(
             F.max(F.abs(c("rank") - c("_old")) / c("_old")).alias("change"),
             F.sum(F.when(c("dangling"), c("rank")).otherwise(0.0)).alias("dangling_mass"),
         ).first()
-        ranks.unpersist()
         ranks = updated.drop("_old")
         dangling_mass = float(stats["dangling_mass"] or 0.0)
         if stats["change"] is not None and stats["change"] < tol:
@@ -117,7 +109,7 @@ def station_network_components(facts: DataFrame, max_iter: int = 1000) -> DataFr
         .checkpoint(eager=True)
     )
     labels = nodes.select("station_id", c("station_id").alias("component_id")).checkpoint(eager=True)
-    for step in range(1, max_iter + 1):
+    for _ in range(max_iter):
         offered = (
             links.join(labels.select(c("station_id").alias("src"), "component_id"), "src")
             .groupBy(c("dst").alias("station_id"))
@@ -128,9 +120,8 @@ def station_network_components(facts: DataFrame, max_iter: int = 1000) -> DataFr
             F.least(c("component_id"), F.coalesce(c("offer"), c("component_id"))).alias("component_id"),
             (c("offer") < c("component_id")).alias("_changed"),
         )
-        updated = _cut(updated, step)
+        updated = updated.checkpoint(eager=True)
         changed = updated.where(c("_changed")).limit(1).count()
-        labels.unpersist()
         labels = updated.drop("_changed")
         if changed == 0:
             break
