@@ -243,13 +243,17 @@ def run_months(
     progress = Progress(spark, work_dir)
     report = []
     loads = 0
+    finished = progress.read()
     for month in months:
-        if max_loads is not None and loads >= max_loads:
-            break
         counts = stage.counts.get(month, MonthCounts())
         if month not in available:
             report.append((month, "skipped", 0, 0, 0))
             continue
+        if finished.get(month, ("", 0))[0] == "done":
+            report.append((month, "loaded", finished[month][1], counts.loaded, counts.rejected))
+            continue
+        if max_loads is not None and loads >= max_loads:
+            break
         loads += 1
         try:
             deleted = reload_month(spark, table, month, stage, progress)
