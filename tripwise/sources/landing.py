@@ -104,10 +104,9 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 
 def _timestamp(text: Column) -> Column:
-    day = F.regexp_extract(text, TIMESTAMP_TEXT, 1)
-    clock = F.regexp_extract(text, TIMESTAMP_TEXT, 2)
-    fraction = F.substring(F.regexp_extract(text, TIMESTAMP_TEXT, 3), 1, 6)
-    normal = F.concat(day, F.lit(" "), clock, F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(""))
+    """ISO date and time; the fraction is cut to microseconds and any offset dropped."""
+    normal = F.regexp_replace(text, TIMESTAMP_TEXT, "$1 $2.$3")
+    normal = F.when(normal.endswith("."), F.concat(normal, F.lit("0"))).otherwise(normal)
     return F.when(text.rlike(TIMESTAMP_TEXT), normal.try_cast("timestamp_ntz"))
 
 
@@ -121,6 +120,13 @@ def _typed(text: Column, data_type: str) -> Column:
     return text
 
 
+def _unquote(field: Column) -> Column:
+    """A quoted field loses its quotes and doubled quotes; an unquoted empty field is NULL."""
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).when(field == "", F.lit(None).cast("string")).otherwise(field)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Split records into the 13 raw fields and convert them; flag what fails.
 
@@ -128,26 +134,37 @@ def parse_records(records: DataFrame) -> DataFrame:
     record, 'field_count' when it does not have exactly 13 fields, else
     'bad_value' when a non-empty field does not convert to its column's type.
     An unquoted empty field is NULL; a quoted empty field is the empty text.
+
+    Each stage is its own projection (split, unquote, convert, classify), so
+    every field is split, unquoted and converted once per record.
     """
     c = F.col
-    fields = F.split(c("record"), UNQUOTED_COMMA, -1)
-    split = records.select("file_path", "line_no", "record", fields.alias("_f"))
-    exprs = []
-    checks = []
-    for i, field in enumerate(RAW_SCHEMA.fields):
-        raw = F.get(c("_f"), i)
-        quoted = raw.rlike(r'(?s)^".*"$')
-        inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"$', 1), '""', '"')
-        text = F.when(quoted, inner).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
-        value = _typed(text, field.dataType.simpleString())
-        exprs.append(value.alias(field.name))
-        checks.append(text.isNull() | value.isNotNull())
-    all_convert = checks[0]
-    for check in checks[1:]:
-        all_convert = all_convert & check
-    n_fields = F.size("_f")
-    reason = F.when(n_fields != len(RAW_SCHEMA.fields), "field_count").when(~all_convert, "bad_value")
-    return split.select("file_path", "line_no", "record", *exprs, n_fields.alias("n_fields"), reason.alias("reason"))
+    names = [f.name for f in RAW_SCHEMA.fields]
+    split = records.select(
+        "file_path", "line_no", "record", F.split(c("record"), UNQUOTED_COMMA, -1).alias("_f")
+    )
+    texts = split.select(
+        "file_path", "line_no", "record", F.size("_f").alias("n_fields"), F.transform("_f", _unquote).alias("_t")
+    )
+    typed = texts.select(
+        "file_path",
+        "line_no",
+        "record",
+        "n_fields",
+        "_t",
+        *[_typed(F.get(c("_t"), i), f.dataType.simpleString()).alias(f.name) for i, f in enumerate(RAW_SCHEMA.fields)],
+    )
+    all_convert = None
+    for i, name in enumerate(names):
+        ok = F.get(c("_t"), i).isNull() | c(name).isNotNull()
+        all_convert = ok if all_convert is None else (all_convert & ok)
+    reason = F.when(c("n_fields") != len(names), "field_count").when(~all_convert, "bad_value")
+    outcome = F.struct(
+        c("file_path"), c("line_no"), c("record"), *[c(n) for n in names], c("n_fields"), reason.alias("reason")
+    )
+    # A one-element inline is an evaluation boundary: a later filter on `reason` cannot be
+    # pushed below it, where it would re-run the split and conversions once per reference.
+    return typed.select(F.inline(F.array(outcome)))
 
 
 def parse_landing(lines: DataFrame) -> DataFrame:
