@@ -29,7 +29,6 @@ from tripwise.sources.landing import file_month, parse_landing
 BACKFILL_START = dt.date(2023, 1, 1)
 
 REPORT_SCHEMA = "month date, status string, deleted bigint, loaded bigint, rejected bigint"
-PROGRESS_SCHEMA = "month date, step string, deleted bigint"
 PARSED_SCHEMA = (
     "file_path string, line_no bigint, record string, "
     + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
@@ -161,27 +160,35 @@ def stage_landing(spark: SparkSession, lines: DataFrame, months: list[dt.date],
 
 
 class Progress:
-    """Per-month step markers of one run, kept as small Parquet files in the run's work folder."""
+    """Per-month step markers of one run: empty files in the run's work folder.
+
+    A marker is one file-system create, named for the month, the step and the
+    rows deleted, so recording progress costs no Spark job.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.path = os.path.join(work_dir, "progress")
+        jvm = spark.sparkContext._jvm
+        self._root = jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._jvm = jvm
 
     def read(self) -> dict[dt.date, tuple[str, int]]:
-        if not _path_exists(self.spark, self.path):
+        if not self._fs.exists(self._root):
             return {}
-        rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).collect()
         order = {"replaced": 1, "done": 2}
         state: dict[dt.date, tuple[str, int]] = {}
-        for r in rows:
-            if r["month"] not in state or order[r["step"]] > order[state[r["month"]][0]]:
-                state[r["month"]] = (r["step"], r["deleted"])
+        for status in self._fs.listStatus(self._root):
+            month_text, step, deleted = status.getPath().getName().split("_")
+            month = dt.date.fromisoformat(month_text)
+            if month not in state or order[step] > order[state[month][0]]:
+                state[month] = (step, int(deleted))
         return state
 
     def mark(self, month: dt.date, step: str, deleted: int) -> None:
-        self.spark.createDataFrame([(month, step, deleted)], PROGRESS_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+        marker = self._jvm.org.apache.hadoop.fs.Path(self._root, f"{month.isoformat()}_{step}_{deleted}")
+        self._fs.create(marker, True).close()
 
 
 def reload_month(

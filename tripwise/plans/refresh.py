@@ -51,8 +51,9 @@ def upsert_facts(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
 
     The first run creates the table. Later runs touch only the start months the
     batch holds (a trip's start month is fixed by its id), so untouched months are
-    never rewritten. The merged months are checkpointed before they overwrite
-    their partitions, so the overwrite never reads the files it replaces.
+    never rewritten. Dynamic partition overwrite writes to a staging folder and
+    swaps partitions only when the job commits, so the job may read the very
+    partitions it replaces, and a failed job leaves them as they were.
     """
     if not spark.catalog.tableExists(table):
         tables.create_month_partitioned_table(spark, table, batch.select(*FACT_COLUMNS).schema, replace=False)
@@ -60,7 +61,7 @@ def upsert_facts(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
     batch_months = batch.select(month_start(F.col("started_at")).alias(PARTITION_COLUMN)).distinct()
     touched = stored.join(batch_months, PARTITION_COLUMN, "left_semi").select(*FACT_COLUMNS)
     kept = touched.join(batch.select("trip_id"), "trip_id", "left_anti")
-    merged = kept.unionByName(batch.select(*FACT_COLUMNS)).checkpoint(eager=True)
+    merged = kept.unionByName(batch.select(*FACT_COLUMNS))
     tables.overwrite_partitions(spark, merged, table, FACT_COLUMNS)
     return spark.table(table).select(*FACT_COLUMNS)
 
