@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators import calendar, examples, facts, graph, quality, quantiles, routes, stations
+from tripwise.operators import calendar, demand, examples, facts, graph, quality, quantiles, routes, stations
 from tripwise.operators.staging import staged_trips as build_staged_trips
 from tripwise.plans import loading, refresh
 from tripwise.schemas import RAW_COLUMNS
@@ -397,6 +397,14 @@ def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.duration_histogram(_facts(spark, tables_dir))
 
 
+def route_usage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.route_usage_clusters(_route_table(spark, tables_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.daily_demand_forecast(_facts(spark, tables_dir))
+
+
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which routes are commuter routes and which are leisure routes: the route table, unwritten."""
     return _route_table(spark, tables_dir).where(F.lit(True))
