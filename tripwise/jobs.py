@@ -52,7 +52,7 @@ def _staged(spark: SparkSession, tables_dir: str, now: str = RUN_NOW) -> DataFra
 
 
 def _facts(spark: SparkSession, tables_dir: str, table: str = "bike_trips", now: str = RUN_NOW) -> DataFrame:
-    return facts.trip_facts(build_staged_trips(read_table(spark, tables_dir, table), now), now)
+    return facts.trip_facts_from_raw(read_table(spark, tables_dir, table), now)
 
 
 def _route_table(spark: SparkSession, tables_dir: str) -> DataFrame:

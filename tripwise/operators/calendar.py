@@ -215,20 +215,15 @@ def trips_in_progress_hourly(spark: SparkSession, facts: DataFrame, start: str,
             )
         ).alias("e")
     ).select("e.*")
-    per_hour = changes.groupBy("hour_start").agg(F.sum("delta").alias("delta"))
-    # everything that changed before the window is the count at its first hour
-    carried_in = per_hour.where(c("hour_start") < origin).agg(F.sum("delta").alias("d")).select(
-        origin.alias("hour_start"), F.coalesce(c("d"), F.lit(0)).alias("carry")
+    # changes before the window count at its first hour; changes after it never matter
+    per_hour = (
+        changes.where(c("hour_start") <= F.timestamp_add("HOUR", F.lit(hours - 1), origin))
+        .groupBy(F.greatest(c("hour_start"), origin).alias("hour_start"))
+        .agg(F.sum("delta").alias("delta"))
     )
     spine = spark.range(hours).select(F.timestamp_add("HOUR", c("id"), origin).alias("hour_start"), c("id"))
-    per_spine = (
-        spine.join(per_hour, "hour_start", "left")
-        .join(carried_in, "hour_start", "left")
-        .select(
-            "hour_start",
-            "id",
-            (F.coalesce(c("delta"), F.lit(0)) + F.coalesce(c("carry"), F.lit(0))).alias("delta"),
-        )
+    per_spine = spine.join(per_hour, "hour_start", "left").select(
+        "hour_start", "id", F.coalesce(c("delta"), F.lit(0)).alias("delta")
     )
     # the spine has one row per hour of the window, so this running sum is bounded by the
     # window's length, not by the number of trips

@@ -18,7 +18,11 @@ from tripwise.functions import (
     time_of_day,
 )
 from tripwise.operators._common import timestamp_literal
-from tripwise.schemas import FACT_COLUMNS
+from tripwise.operators.staging import staged_trips
+from tripwise.schemas import FACT_COLUMNS, RAW_COLUMNS
+
+# The raw columns facts are built from: all but the two station descriptions.
+FACT_INPUT_COLUMNS = [c for c in RAW_COLUMNS if not c.endswith("_description")]
 
 REQUIRED_FIELDS = [
     "started_at",
@@ -90,3 +94,8 @@ def enrich_trips(valid: DataFrame, now: str | dt.datetime | None = None) -> Data
 def trip_facts(staged: DataFrame, now: str | dt.datetime | None = None) -> DataFrame:
     """The fact model over staged trips: one row per valid trip, 23 columns."""
     return enrich_trips(staged.where(is_valid_trip()), now)
+
+
+def trip_facts_from_raw(raw: DataFrame, now: str | dt.datetime | None = None) -> DataFrame:
+    """Facts straight from raw rows, staging only the columns facts use."""
+    return trip_facts(staged_trips(raw, now, FACT_INPUT_COLUMNS), now)

@@ -11,7 +11,7 @@ from tripwise.operators._common import timestamp_literal
 from tripwise.schemas import NATURAL_KEY, RAW_COLUMNS
 
 
-def dedup_trips(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def dedup_trips(raw: DataFrame, keys: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Keep one whole row per key; NULL key parts group together.
 
     The survivor is the smallest row by the non-key columns in schema order, which
@@ -20,13 +20,21 @@ def dedup_trips(raw: DataFrame, keys: list[str] | None = None) -> DataFrame:
     number of copies (for example all-NULL keys) never lands whole in one task.
     """
     keys = keys or NATURAL_KEY
-    rest = [c for c in RAW_COLUMNS if c not in keys]
+    columns = columns or RAW_COLUMNS
+    rest = [c for c in columns if c not in keys]
     kept = raw.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
-    return kept.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(
-        *RAW_COLUMNS
-    )
+    return kept.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*columns)
 
 
-def staged_trips(raw: DataFrame, now: str | dt.datetime | None = None) -> DataFrame:
-    """The staging model: deduplicated raw rows, unchanged, plus processed_at."""
-    return dedup_trips(raw.select(*RAW_COLUMNS)).withColumn("processed_at", timestamp_literal(now))
+def staged_trips(
+    raw: DataFrame, now: str | dt.datetime | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """The staging model: deduplicated raw rows, unchanged, plus processed_at.
+
+    ``columns`` keeps only some raw columns (the key always stays). Consumers that
+    never read the station descriptions pass the others, so the kilobyte-long
+    descriptions never enter the shuffle; the row kept is still one whole row of
+    its group, restricted to those columns.
+    """
+    columns = columns or RAW_COLUMNS
+    return dedup_trips(raw.select(*columns), columns=columns).withColumn("processed_at", timestamp_literal(now))

@@ -9,7 +9,7 @@ are balanced (an even count; a doubled quote counts twice).
 That balance is a running parity over each file. It is computed in two levels so
 that no file, however large, has to be ordered in a single task: lines are cut
 into fixed-size chunks, each chunk is ordered on its own, and only one summary
-row per chunk is ordered per file.
+row per chunk is ordered per file. Lines are then regrouped by record start.
 """
 
 from __future__ import annotations
@@ -86,21 +86,19 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     starts = starts.withColumn(
         "rec_start",
         F.coalesce(F.max(F.when(c("is_start"), c("line_no"))).over(upto), c("carried_start")),
-    ).withColumn("next_is_start", F.lead("is_start").over(in_chunk))
+    )
 
-    # Most records are one line; only the few that span lines (or end a chunk) are regrouped.
-    single = starts.where(c("is_start") & c("next_is_start").eqNullSafe(F.lit(True)))
-    multi = starts.where(~(c("is_start") & c("next_is_start").eqNullSafe(F.lit(True))))
-    joined = multi.groupBy("file_path", "rec_start").agg(
+    # One grouped regroup of every line by its record start. Spark computes the
+    # window chain above once; a union of single- and multi-line branches would
+    # recompute it (scan, shuffle and sort) for each branch.
+    grouped = starts.where(c("rec_start") > 1).groupBy("file_path", "rec_start").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
     )
-    regrouped = joined.select(
+    return grouped.select(
         "file_path",
         c("rec_start").alias("line_no"),
         F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("record"),
     )
-    records = single.select("file_path", "line_no", c("line").alias("record")).unionByName(regrouped)
-    return records.where(c("line_no") > 1)
 
 
 def _timestamp(text: Column) -> Column:

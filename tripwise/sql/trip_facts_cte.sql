@@ -2,9 +2,9 @@ WITH staged AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY started_at, ended_at, start_station_id, end_station_id
-            ORDER BY duration NULLS FIRST, start_station_name NULLS FIRST, start_station_description NULLS FIRST,
+            ORDER BY duration NULLS FIRST, start_station_name NULLS FIRST,
                      start_station_latitude NULLS FIRST, start_station_longitude NULLS FIRST,
-                     end_station_name NULLS FIRST, end_station_description NULLS FIRST,
+                     end_station_name NULLS FIRST,
                      end_station_latitude NULLS FIRST, end_station_longitude NULLS FIRST) AS rn
         FROM bike_trips)
     WHERE rn = 1
