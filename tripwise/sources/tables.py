@@ -58,8 +58,14 @@ def read_raw(spark: SparkSession, table: str) -> DataFrame:
 
 
 def with_partition(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows in table column order with the start_month partition value derived from started_at."""
-    return df.select(*columns, month_start(F.col("started_at")).alias(PARTITION_COLUMN))
+    """Rows in table column order with the start_month partition value derived from started_at.
+
+    The rebalance hint groups rows of a month into few write tasks and lets AQE
+    split a month that is too large for one task, so each partition gets a few
+    files of reasonable size instead of one small file per input task.
+    """
+    rows = df.select(*columns, month_start(F.col("started_at")).alias(PARTITION_COLUMN))
+    return rows.hint("rebalance", PARTITION_COLUMN)
 
 
 def append_rows(df: DataFrame, table: str, columns: list[str]) -> None:
