@@ -193,3 +193,33 @@ def test_upsert_keeps_replaces_and_inserts(spark):
     before = sorted(map(tuple, spark.table(facts_table).collect()))
     refresh.upsert_facts(spark, facts_table, run2)
     assert sorted(map(tuple, spark.table(facts_table).collect())) == before
+
+
+def _bag(pdf):
+    from collections import Counter
+
+    return Counter(tuple(None if (v is None or v != v) else v for v in row) for row in pdf.itertuples(index=False, name=None))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_backfill_equals_month_by_month_replay(spark, data_dir, scale):
+    """The job against a plain replay: for each month with a file, in order, drop its rows and add its records."""
+    import pandas as pd
+
+    from tripwise import jobs
+    from tripwise.session import read_table
+    from tripwise.sources.landing import accepted_records, parse_landing
+
+    tables_dir = f"{data_dir}/{scale}"
+    table = read_table(spark, tables_dir, "bike_trips").toPandas()
+    records = accepted_records(parse_landing(read_table(spark, tables_dir, "trip_csv_lines"))).toPandas()
+    records["file_month"] = pd.to_datetime(records["file_path"].str.extract(r"(\d{4})/(\d{2})")[0] + "-"
+                                           + records["file_path"].str.extract(r"(\d{4})/(\d{2})")[1] + "-01")
+    files = read_table(spark, tables_dir, "trip_csv_lines").select("file_path").distinct().toPandas()["file_path"]
+    months = sorted({pd.Timestamp(f"{m[0]}-{m[1]}-01") for m in files.str.extract(r"(\d{4})/(\d{2})").values})
+    for month in [m for m in months if pd.Timestamp("2023-01-01") <= m <= pd.Timestamp("2025-06-01")]:
+        start = table["started_at"].dt.to_period("M").dt.to_timestamp()
+        table = table[~(start == month)]
+        table = pd.concat([table, records[records["file_month"] == month][RAW_COLUMNS]], ignore_index=True)
+    got = jobs.backfill_load(spark, tables_dir).toPandas()[RAW_COLUMNS]
+    assert _bag(got) == _bag(table[RAW_COLUMNS])
