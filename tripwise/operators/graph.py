@@ -31,12 +31,17 @@ def directed_edges(facts: DataFrame) -> DataFrame:
 
 
 def station_importance_rank(
-    facts: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 200
+    facts: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_blocks: int = 40, block: int = 10
 ) -> DataFrame:
     """Weighted PageRank with teleport (1 - damping) / N and dangling mass spread evenly.
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + sum_{u dangling} r(u) / N).
-    Iterates until the largest relative change is below tol.
+
+    With uniform teleport and uniform dangling spread, r is the normalised solution
+    of x = d * M^T x + (1-d)/N, where M holds only the real out-edges. That
+    iteration needs no global sum per step: each step is one join and one grouped
+    sum, checkpointed, and convergence is checked once every ``block`` steps; x is
+    normalised to sum 1 at the end.
     """
     c = F.col
     nodes = station_nodes(facts).checkpoint(eager=True)
@@ -48,43 +53,31 @@ def station_importance_rank(
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (c("w") / c("out_w")).alias("p")).checkpoint(eager=True)
     )
-    dangling_nodes = nodes.join(out_weight.select(c("src").alias("station_id")), "station_id", "left_anti").select(
-        "station_id", F.lit(True).alias("dangling")
-    )
-    node_info = nodes.join(dangling_nodes, "station_id", "left").select(
-        "station_id", F.coalesce(c("dangling"), F.lit(False)).alias("dangling")
-    ).checkpoint(eager=True)
-
-    ranks = node_info.select("station_id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling_mass = 0.0
-    row = ranks.agg(F.sum(F.when(c("dangling"), c("rank")).otherwise(0.0))).first()
-    dangling_mass = float(row[0] or 0.0)
-    for _ in range(max_iter):
-        flow = (
-            transitions.join(ranks.select(c("station_id").alias("src"), "rank"), "src")
-            .groupBy(c("dst").alias("station_id"))
-            .agg(F.sum(c("rank") * c("p")).alias("inflow"))
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        updated = (
-            ranks.join(flow, "station_id", "left")
-            .select(
-                "station_id",
-                "dangling",
-                (F.lit(base) + damping * F.coalesce(c("inflow"), F.lit(0.0))).alias("rank"),
-                c("rank").alias("_old"),
+    teleport = (1.0 - damping) / n
+    x = nodes.select("station_id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
+    zeros = nodes.select("station_id", F.lit(0.0).alias("inflow"))
+    for _ in range(max_blocks):
+        previous = x
+        for _ in range(block):
+            # one shuffle per step: edge contributions and a zero per node, summed per node
+            inflow = transitions.join(x.select(c("station_id").alias("src"), "x"), "src").select(
+                c("dst").alias("station_id"), (c("x") * c("p")).alias("inflow")
             )
+            x = (
+                inflow.unionByName(zeros)
+                .groupBy("station_id")
+                .agg((F.lit(teleport) + damping * F.sum("inflow")).alias("x"))
+                .checkpoint(eager=True)
+            )
+        change = (
+            x.join(previous.select("station_id", c("x").alias("_old")), "station_id")
+            .agg(F.max(F.abs(c("x") - c("_old")) / c("_old")))
+            .first()[0]
         )
-        updated = updated.checkpoint(eager=True)
-        stats = updated.agg(
-            F.max(F.abs(c("rank") - c("_old")) / c("_old")).alias("change"),
-            F.sum(F.when(c("dangling"), c("rank")).otherwise(0.0)).alias("dangling_mass"),
-        ).first()
-        ranks = updated.drop("_old")
-        dangling_mass = float(stats["dangling_mass"] or 0.0)
-        if stats["change"] is not None and stats["change"] < tol:
+        if change is not None and change < tol:
             break
-    return ranks.select("station_id", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("station_id", (c("x") / F.lit(total)).alias("rank"))
 
 
 def station_network_components(facts: DataFrame, max_iter: int = 1000) -> DataFrame:
