@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwise.operators import calendar, demand, examples, facts, graph, quality, quantiles, routes, stations
 from tripwise.operators.staging import staged_trips as build_staged_trips
@@ -407,4 +406,4 @@ def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which routes are commuter routes and which are leisure routes: the route table, unwritten."""
-    return _route_table(spark, tables_dir).where(F.lit(True))
+    return _route_table(spark, tables_dir)

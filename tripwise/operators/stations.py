@@ -103,8 +103,11 @@ def station_latest_attributes(facts: DataFrame) -> DataFrame:
 def station_location_drift(facts: DataFrame) -> DataFrame:
     """Stations reported at more than one exact position, with the widest distance between two.
 
-    Distinct positions per station are few (a move, a bad fix), so the pairwise step
-    runs over the collected distinct positions of one station, never over trips.
+    The distinct positions of a station (a move, spelling-level coordinate variants,
+    a missing fix) are few and do not grow with the number of trips. They are
+    gathered per station after a distinct, and the widest distance is a nested
+    max over that small array with higher-order functions, so no pair rows are
+    ever produced.
     """
     c = F.col
     positions = (
@@ -115,18 +118,18 @@ def station_location_drift(facts: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("latitude", "longitude")).alias("_pos"))
         .where(F.size("_pos") > 1)
     )
-    pairs = positions.select(
+
+    def widest_from(a):
+        distances = F.transform(
+            "_pos", lambda b: haversine_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
+        )
+        return F.array_max(distances)
+
+    return positions.select(
         "station_id",
         F.size("_pos").cast("long").alias("positions"),
-        F.explode("_pos").alias("_a"),
-        c("_pos"),
-    ).select("station_id", "positions", "_a", F.explode("_pos").alias("_b"))
-    shifts = pairs.select(
-        "station_id",
-        "positions",
-        haversine_km(c("_a.latitude"), c("_a.longitude"), c("_b.latitude"), c("_b.longitude")).alias("_km"),
+        F.array_max(F.transform("_pos", widest_from)).alias("max_shift_km"),
     )
-    return shifts.groupBy("station_id", "positions").agg(F.max("_km").alias("max_shift_km"))
 
 
 def commuter_share_by_station(facts: DataFrame) -> DataFrame:
