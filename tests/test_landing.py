@@ -14,6 +14,7 @@ HEADER = (
     "start_station_latitude,start_station_longitude,end_station_id,end_station_name,"
     "end_station_description,end_station_latitude,end_station_longitude"
 )
+# a made-up valid record; each test changes one field of it
 GOOD = [
     "2024-01-08 06:00:00", "2024-01-08 06:10:00", "600", "9", "A", "north side", "59.9", "10.7",
     "10", "B", "south side", "59.91", "10.7",
@@ -105,7 +106,7 @@ def test_multi_line_records_across_chunks(spark, monkeypatch):
 
 
 def _python_records(lines_pdf):
-    """Every record of every file by Python's csv module: the brute-force reference."""
+    """Every record of every file by Python's csv module, as a brute-force count."""
     out = {}
     for path, group in lines_pdf.sort_values(["file_path", "line_no"]).groupby("file_path"):
         reader = csv.reader(io.StringIO("\n".join(group.line)))

@@ -147,9 +147,9 @@ def test_restart_after_interruption_equals_one_run(spark, monkeypatch):
     months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
     lines = landing_lines(spark, files)
 
-    reference, work = new_raw(spark, old)
-    loading.run_months(spark, reference, lines, months, work)
-    expected = starts(spark, reference)
+    uninterrupted, work = new_raw(spark, old)
+    loading.run_months(spark, uninterrupted, lines, months, work)
+    expected = starts(spark, uninterrupted)
 
     # stop after one month, then crash between the two steps of the second month
     table, work = new_raw(spark, old)
