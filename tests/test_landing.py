@@ -127,3 +127,9 @@ def test_accepted_plus_rejected_is_every_record(spark, data_dir, scale):
     assert rejected_records(parsed).where("reason = 'field_count'").count() == by_count
     audit = {r.file_month: r for r in late_rows_audit(lines).collect()}
     assert sum(r.records for r in audit.values()) == accepted
+
+
+def test_long_quoted_field_with_commas_and_quotes(spark):
+    text = 'x, "" y ' * 3000
+    row = parse_one(spark, with_field(5, '"' + text + '"'))
+    assert row.reason is None and row.start_station_description == text.replace('""', '"')

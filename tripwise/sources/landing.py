@@ -26,10 +26,11 @@ CHUNK_LINES = 1 << 16
 
 FILE_MONTH_PATTERN = r"(\d{4})/(\d{2})[^/]*$"
 
-# A quoted field: a double quote, then anything but a quote or a doubled quote, then a quote.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
 # A comma that is followed by an even number of quotes up to the end is outside quotes.
 UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: a quoted field, or text without commas or quotes.
+# Possessive quantifiers match long runs without backtracking (or deep recursion).
+LEADING_COMMA_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 INTEGER_TEXT = r"^[+-]?\d+$"
@@ -138,9 +139,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     c = F.col
     names = [f.name for f in RAW_SCHEMA.fields]
-    split = records.select(
-        "file_path", "line_no", "record", F.split(c("record"), UNQUOTED_COMMA, -1).alias("_f")
+    # Fields are matched left to right in one linear pass. Where that does not give back
+    # the record exactly (a stray quote in an unquoted field), the record is split at the
+    # commas outside quotes instead, which looks ahead to the end at every comma.
+    linear = F.regexp_extract_all(F.concat(F.lit(","), c("record")), F.lit(LEADING_COMMA_FIELD), 1)
+    fields = F.when(F.array_join(linear, ",") == c("record"), linear).otherwise(
+        F.split(c("record"), UNQUOTED_COMMA, -1)
     )
+    split = records.select("file_path", "line_no", "record", fields.alias("_f"))
     texts = split.select(
         "file_path", "line_no", "record", F.size("_f").alias("n_fields"), F.transform("_f", _unquote).alias("_t")
     )
