@@ -24,7 +24,7 @@ from tripwise.functions import month_start
 from tripwise.operators._common import add_months, first_of_month, parse_date
 from tripwise.schemas import PARTITION_COLUMN, RAW_COLUMNS, RAW_SCHEMA
 from tripwise.sources import tables
-from tripwise.sources.landing import file_month, parse_landing
+from tripwise.sources.landing import file_month, month_path_filter, parse_landing
 
 BACKFILL_START = dt.date(2023, 1, 1)
 
@@ -103,6 +103,13 @@ def next_load_month(spark: SparkSession, raw: DataFrame, lines: DataFrame, today
     )
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -146,9 +153,16 @@ def stage_landing(spark: SparkSession, lines: DataFrame, months: list[dt.date],
     done_flag = os.path.join(work_dir, "landing_staged")
     month_dates = [F.lit(m.isoformat()).cast("date") for m in months]
     if not _path_exists(spark, done_flag):
-        wanted = lines.where(file_month(F.col("file_path")).isin(*month_dates)) if months else lines.limit(0)
+        if months:
+            # the substring test reaches the Parquet scan; the exact month test follows it
+            in_paths = month_path_filter(months[0])
+            for month in months[1:]:
+                in_paths = in_paths | month_path_filter(month)
+            wanted = lines.where(in_paths).where(file_month(F.col("file_path")).isin(*month_dates))
+        else:
+            wanted = lines.limit(0)
         parse_landing(wanted).drop("n_fields").write.mode("overwrite").partitionBy("file_month").parquet(path)
-        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(done_flag)
+        _touch(spark, done_flag)
     stage = LandingStage(path)
     summary = stage.parsed(spark).groupBy("file_month").agg(
         F.count_if(F.col("reason").isNull()).alias("loaded"),
