@@ -223,3 +223,15 @@ def test_backfill_equals_month_by_month_replay(spark, data_dir, scale):
         table = pd.concat([table, records[records["file_month"] == month][RAW_COLUMNS]], ignore_index=True)
     got = jobs.backfill_load(spark, tables_dir).toPandas()[RAW_COLUMNS]
     assert _bag(got) == _bag(table[RAW_COLUMNS])
+
+
+def test_month_ranges(spark):
+    raw = spark.createDataFrame([trip("2024-02-10 08:00:00"), trip("2024-02-11 08:00:00")], RAW_SCHEMA)
+    spine = {r.month: r.trips for r in loading.month_spine(spark, raw, "2024-01-31", "2024-03-01").collect()}
+    assert spine == {dt.date(2024, 1, 1): 0, dt.date(2024, 2, 1): 2, dt.date(2024, 3, 1): 0}
+    assert loading.month_spine(spark, raw, "2024-04-01", "2024-03-31").count() == 0
+    assert loading.backfill_months("2024-01", "2024-03-15") == [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    assert loading.backfill_months("2024-03", "2024-03-15") == []
+    lines = landing_lines(spark, {"trips/2024/02-000.csv": [], "trips/2024/02-001.csv": [], "trips/2030/01-000.csv": []})
+    avail = {r.month: (r.files, r.available) for r in loading.month_availability(spark, lines, "2024-01-01", "2024-02-29").collect()}
+    assert avail == {dt.date(2024, 1, 1): (0, False), dt.date(2024, 2, 1): (2, True)}
