@@ -1,6 +1,12 @@
 """Generic checks and starter models on small inputs with known violations."""
 
+from tripwise import jobs
 from tripwise.operators import examples, quality
+from tripwise.operators.facts import trip_facts
+from tripwise.operators.staging import staged_trips
+from tripwise.session import read_table
+
+NOW = "2025-07-10 06:00:00"
 
 
 def ids(spark, values):
@@ -35,22 +41,12 @@ def test_quality_report_always_five_rows(spark):
 
 
 def test_breakdown_any_equals_dropped_rows(spark, sf001):
-    from tripwise import jobs
-
     breakdown = {r.rule: r.failing for r in jobs.invalid_trip_breakdown(spark, sf001).collect()}
-    staged = jobs.staged_trips(spark, sf001).count()
-    facts = jobs._facts(spark, sf001)
-    from tripwise.operators.facts import trip_facts
-    from tripwise.operators.staging import staged_trips
-    from tripwise.session import read_table
-
-    full = trip_facts(staged_trips(read_table(spark, sf001, "bike_trips"), "2025-07-10 06:00:00")).count()
-    assert len(breakdown) == 9 and breakdown["any"] == staged - full
-    assert facts.count() >= 0
+    staged = staged_trips(read_table(spark, sf001, "bike_trips"), NOW)
+    assert len(breakdown) == 9
+    assert breakdown["any"] == staged.count() - trip_facts(staged, NOW).count()
 
 
 def test_change_capture_kinds(spark, sf001):
-    from tripwise import jobs
-
     changes = {r.change for r in jobs.trip_change_capture(spark, sf001).collect()}
     assert changes <= {"added", "withdrawn", "changed"} and "added" in changes
