@@ -13,9 +13,9 @@ from tripwise.session import shared_dir
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of an edge.
 
-    In each round every node joins its first neighbour, itself included, in an order
-    that alternates between the ids and a fresh hash of them: stars fold in one round,
-    and long chains shrink by a constant share every other round. The loop ends when no
+    In each round every node joins its first neighbour, itself included. Two rounds
+    order nodes by id, which folds any star, and the third by a fresh hash, which shrinks
+    long chains by a constant share. The loop ends when no
     edge is left, however long the chains are. Rows with a NULL end are ignored.
     """
     shared_dir(edges.sparkSession)
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     steps: list[DataFrame] = []
     while not links.isEmpty():
         salt = len(steps)
-        order = (lambda c: F.col(c)) if salt % 2 == 0 else (lambda c, s=salt: F.xxhash64(c, F.lit(s)))
+        order = (lambda c: F.col(c)) if salt % 3 < 2 else (lambda c, s=salt: F.xxhash64(c, F.lit(s)))
         first = F.least(F.min(F.struct(order("v").alias("o"), F.col("v").alias("id"))), F.struct(order("u").alias("o"), F.col("u").alias("id")))
         step = links.groupBy("u").agg(first.alias("first")).select("u", F.col("first.id").alias("to")).checkpoint()
         steps.append(step)
