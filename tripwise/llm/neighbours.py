@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.llm.parity_join import shingles
 from tripwise.llm.words import Remembered, slices, split_words
 
 MARKS = ".,;:!?\"'()[]{}<>*#%&$|-_/\\"
@@ -156,14 +157,22 @@ class ExampleIndex:
 
 
 def build_index(examples: DataFrame, search: Search = Search()) -> ExampleIndex:
-    """Index rows of doc_id, text and a 0 or 1 ``label``; equal texts count as one example.
+    """Index rows of doc_id, text and a 0 or 1 ``label``; near copies count as one example.
 
-    Such a text takes the smallest id and is toxic if any copy is. ``examples`` must be
-    bounded, as the index is sent to every worker. Without rows, or with one label
-    only, every text gets the share of toxic examples as its score.
+    Of texts whose shingles have the same first and last hash, the smallest id is kept:
+    otherwise rare words of a text copied often would pass for telling ones. ``examples``
+    must be bounded, as the index is sent to every worker. Without rows, or with one
+    label only, every text gets the share of toxic examples as its score.
     """
-    distinct = examples.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    distinct = distinct.persist()
+
+    @F.arrow_udf("binary")
+    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sets = [own for part in slices(texts) for own in shingles(part)]
+            yield pa.array([own[[0, -1]].tobytes() if len(own) else b"" for own in sets], pa.binary())
+
+    rows = examples.where(F.col("text").isNotNull()).select(outline.asNondeterministic()("text").alias("outline"), F.struct("doc_id", "label", "text").alias("row"))
+    distinct = rows.groupBy("outline").agg(F.min("row").alias("row")).select("row.*").persist()
     terms = _vocabulary(distinct, search)
     total = distinct.agg(F.count("*").alias("n"), F.sum("label").alias("t")).first()
     idf = np.log1p(total.n / np.array([r.n for r in terms], float)) if terms else np.zeros(0)

@@ -12,7 +12,6 @@ shingle sets decide about the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,11 @@ WINDOW = 5
 #: Sizes from BAND ** k up to the next power share their segments.
 BAND = 3
 SAMPLE = 4_000
+#: Texts each text is compared with first, of those that share most segments with it.
+HUBS = 24
+SKETCH_BITS = 1024
+#: Most texts of a segment on either side of one comparison task.
+BLOCK = 2_048
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SCHEMA = "doc_id bigint, n_shingles bigint, same binary, tokens array<bigint>, failed boolean"
 
@@ -86,17 +90,13 @@ def choose_tokens(own: np.ndarray, common: np.ndarray, doubled: int) -> tuple[np
 
 
 def parity_sketch(own: np.ndarray) -> bytes:
-    """One bit per place, flipped by each shingle that falls there; about four places a shingle, a power of two."""
-    bits = max(64, 1 << (4 * len(own) - 1).bit_length())
-    flips = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    """One bit per place, flipped by each shingle that falls there."""
+    flips = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(flips.astype(bool)).tobytes()
 
 
-def sketches_allow(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
-    """False if the sketches prove that the sets differ too much. The longer one is folded to the shorter."""
-    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    distance = int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x))) ^ x).sum())
-    return 9 * distance <= size_a + size_b
+def unpacked(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -149,7 +149,7 @@ def _offered(documents: DataFrame, common: np.ndarray, doubled: int) -> DataFram
 
 
 def _with_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id, sketch and shingle set of the documents that share a segment with another."""
+    """doc_id, set size, sketch and shingle set of the documents that share a segment with another."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,37 +157,92 @@ def _with_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
             for part in slices(batch.column("text")):
                 sets, keys = shingles(part), batch.column("doc_id").slice(at, len(part))
                 at += len(part)
-                columns = [keys, pa.array(map(parity_sketch, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "sketch", "shingles"])
+                columns = [keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(map(parity_sketch, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sketch", "shingles"])
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(ids, "doc_id", "left_semi")
-    return texts.mapInArrow(each, "doc_id bigint, sketch binary, shingles binary")
+    return texts.mapInArrow(each, "doc_id bigint, size bigint, sketch binary, shingles binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are linked: first by their sketches, then by their sets."""
+    """The pairs (a, b) that are linked: first by sizes and sketches, then by their sets."""
 
     @F.arrow_udf("boolean")
-    def near(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-        return pa.array([sketches_allow(*row) for row in zip(*(x.to_pylist() for x in (a, b, size_a, size_b)))], pa.bool_())
+    def near(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(9 * np.bitwise_count(unpacked(a) ^ unpacked(b)).sum(1, dtype=np.int64) <= sizes.to_numpy())
 
     @F.arrow_udf("boolean")
     def equal_enough(a: pa.Array, b: pa.Array) -> pa.Array:
         rows = zip(a.to_pylist(), b.to_pylist())
         return pa.array([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in rows], pa.bool_())
 
-    def joined(rows: DataFrame, column: str) -> DataFrame:
-        size = F.expr("octet_length(shingles) div 8")
+    def joined(rows: DataFrame, *columns: str) -> DataFrame:
         for end in ("a", "b"):
-            extra = [size.alias(f"size_{end}")] if column == "sketch" else []
-            rows = rows.join(sets.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}"), *extra), end)
+            rows = rows.join(sets.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
         return rows
 
-    kept = joined(pairs, "sketch").where("least(size_a, size_b) * 100 >= greatest(size_a, size_b) * 80")
-    kept = kept.where(near("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b")
+    kept = joined(pairs, "size", "sketch").where("least(size_a, size_b) * 100 >= greatest(size_a, size_b) * 80")
+    kept = kept.where(near("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b"))).select("a", "b")
     return joined(kept, "shingles").where(equal_enough("shingles_a", "shingles_b")).select("a", "b")
 
 
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """Each text with a few others: of every segment, a few texts stand for all that share it."""
+    hubs = [F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("o"), F.col("doc_id").alias("id"))) for turn in range(HUBS // 2)]
+    chosen = shared.groupBy("token").agg(F.array(*hubs).alias("hubs"))
+    pairs = shared.join(chosen, "token").select(F.col("doc_id").alias("a"), F.explode(F.array_distinct("hubs")).alias("hub"))
+    counts = pairs.select("a", F.col("hub.id").alias("b")).where("a <> b").groupBy("a", "b").count()
+    first = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+    return counts.withColumn("n", first).where(F.col("n") <= HUBS).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _compare(part: pa.Table) -> pa.Table:
+    """Pairs of one segment that are in different groups and that sizes and sketches allow.
+
+    A pair that shares several segments is given by the first of them only.
+    """
+    part = part.combine_chunks()
+    token, walks = part["token"][0].as_py(), part["walks"].to_numpy()
+    ids, groups, sizes = (part[c].to_numpy() for c in ("doc_id", "part", "size"))
+    sketches, tokens = unpacked(part["sketch"].combine_chunks()), part["tokens"]
+    a, b, found = np.flatnonzero(walks), np.flatnonzero(~walks), []
+    minor = part["minor"].to_numpy()
+    for at in range(0, len(a), 64):
+        x = a[at : at + 64]
+        may = (groups[x, None] != groups[b]) & ~(minor[b] & (ids[b] < ids[x, None]))
+        both = sizes[x, None] + sizes[b]
+        may &= 100 * np.minimum(sizes[x, None], sizes[b]) >= 80 * np.maximum(sizes[x, None], sizes[b])
+        i, j = np.nonzero(may)
+        near = 9 * np.bitwise_count(sketches[x[i]] ^ sketches[b[j]]).sum(1, dtype=np.int64) <= both[i, j]
+        found += [(x[p], b[q]) for p, q in zip(i[near], j[near])]
+    held = {row: set(tokens[int(row)].as_py()) for row in {row for pair in found for row in pair}}
+    found = [(p, q) for p, q in found if min(held[p] & held[q]) == token]
+    ends = np.array([(ids[p], ids[q]) for p, q in found], np.int64).reshape(-1, 2)
+    return pa.table({"a": ends.min(1) if len(ends) else ends[:, 0], "b": ends.max(1) if len(ends) else ends[:, 1]})
+
+
+def _remaining_pairs(shared: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs that share a segment, are still in different groups and may be linked.
+
+    Of the groups in a segment, the largest needs no comparison within itself: each text
+    outside it meets all others. Crowded segments are cut into blocks on both sides.
+    """
+    rows = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("token", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    parts = rows.groupBy("token", "part").count().groupBy("token")
+    parts = parts.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("n"), F.count("*").alias("parts")).where("parts > 1")
+    count_blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    parts = parts.select("token", F.col("main.part").alias("main"), count_blocks(F.col("n")).alias("nr"), count_blocks(F.col("n") - F.col("main.count")).alias("nw"))
+    rows = rows.join(parts, "token").withColumn("minor", F.col("part") != F.col("main"))
+    tokens = shared.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))  # a bounded share of the text's own shingles
+    rows = rows.join(sets.select("doc_id", "size", "sketch"), "doc_id").join(tokens, "doc_id")
+    block = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    residents = rows.withColumn("walks", F.lit(False)).withColumn("r", block("nr")).withColumn("w", every("nw"))
+    walkers = rows.where("minor").withColumn("walks", F.lit(True)).withColumn("w", block("nw")).withColumn("r", every("nr"))
+    met = residents.unionByName(walkers).drop("nr", "nw", "main")
+    return met.groupBy("token", "r", "w").applyInArrow(_compare, "a bigint, b bigint")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -196,9 +251,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     A text under five words is one shingle. NULL and empty texts have no shingles and no
     links. Ids must be unique and not NULL; other columns are ignored.
 
-    Equal sets are linked by their digest. Among the rest, rounds first link texts to
-    one text of each shared segment, which takes as many steps as there are texts. Only
-    pairs that share a segment and are still apart are then compared one by one.
+    Equal sets are linked by their digest. Each other text is first compared with a few
+    that share many segments with it, which joins most groups of copies with little work.
+    All pairs that share a segment and are still apart are then compared.
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "near-duplicates")
@@ -217,34 +272,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = shared.join(nodes.select("doc_id", "same"), "doc_id").join(first, "same")
     shared = shared.select("token", F.col("first").alias("doc_id")).distinct().checkpoint()
     sets = _with_sets(documents, shared.select("doc_id").distinct()).checkpoint()
-    links, found, before = None, None, float("inf")
-    for turn in count():
-        rows = shared if found is None else shared.join(found, F.col("doc_id") == F.col("node"), "left")
-        rows = rows.select("token", "doc_id", (F.col("doc_id") if found is None else F.coalesce("component", "doc_id")).alias("part"))
-        apart = rows.groupBy("token").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("n")).where("least < most")
-        rows = rows.join(apart.select("token", "n"), "token").checkpoint()
-        size = rows.agg(F.count("*").alias("rows"), F.sum("n").alias("pairs")).first()
-        if not size.rows:
-            break
-        # hubs are worth another round only while they leave far fewer pairs than before
-        last = size.pairs <= 8 * size.rows or size.pairs > 0.8 * before
-        before = size.pairs
-        if last:
-            other = rows.select("token", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
-            pairs = rows.withColumnRenamed("doc_id", "a").join(other, "token").where("part < part_b")
-            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        else:
-            order = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("o"), F.col("doc_id").alias("id"), "part")
-            hubs = rows.groupBy("token").agg(F.min(order).alias("hub"))
-            pairs = rows.join(hubs, "token").where("part <> hub.part").groupBy(F.col("doc_id").alias("a"), F.col("hub.id").alias("b")).count()
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        new = _verified(pairs, sets).checkpoint()
-        links = new if links is None else links.union(new)
-        found = connected_components(links, "a", "b").checkpoint()
-        if last:
-            break
-    answer = nodes.join(first, "same", "left")
-    if found is not None:
-        answer = answer.join(found, F.col("first") == F.col("node"), "left")
-    part = F.coalesce("component", "first", "doc_id") if found is not None else F.coalesce("first", "doc_id")
-    return answer.select("doc_id", "n_shingles", part.alias("component_id"))
+    links = _verified(_hub_pairs(shared), sets).checkpoint()
+    found = connected_components(links, "a", "b").checkpoint()
+    links = links.union(_verified(_remaining_pairs(shared, sets, found), sets)).checkpoint()
+    found = connected_components(links, "a", "b")
+    answer = nodes.join(first, "same", "left").join(found, F.col("first") == F.col("node"), "left")
+    return answer.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
