@@ -32,6 +32,8 @@ HUBS = 24
 SKETCH_BITS = 1024
 #: Most texts of a segment on either side of one comparison task.
 BLOCK = 2_048
+#: Segments with more texts than this are compared in blocks, all others by a plain join.
+CROWD = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SCHEMA = "doc_id bigint, n_shingles bigint, same binary, tokens array<bigint>, failed boolean"
 
@@ -71,12 +73,13 @@ def segments(low: int, doubled: int) -> int:
 def choose_tokens(own: np.ndarray, common: np.ndarray, doubled: int) -> tuple[np.ndarray, bool]:
     """The segments that a set offers for the join, and whether it fills too few of them.
 
-    Segments with shingles that many texts share come last in the common order.
+    Segments with one of the widely shared shingles (``common``, sorted) come last in the
+    order that all sets use.
     """
     size, low, band = len(own), 1, 0
     while low * BAND <= size:
         low, band = low * BAND, band + 1
-    spread = np.isin(own, common) if len(common) else np.zeros(size, bool)
+    spread = common[np.searchsorted(common, own) % len(common)] == own if len(common) else np.zeros(size, bool)
     wanted, found, failed = size // 4 + 1, [], False
     for k, least in ((band, low), (band - 1, low // BAND)):
         if k < 0 or k < band and size > 1.25 * low:
@@ -117,7 +120,7 @@ def _common_shingles(documents: DataFrame) -> np.ndarray:
 
     sample = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share).select("text")
     counts = sample.mapInArrow(each, "shingle bigint").groupBy("shingle").count().where("count >= 3")
-    return np.array([r.shingle for r in counts.select("shingle").collect()], np.int64).view(np.uint64)
+    return np.sort(np.array([r.shingle for r in counts.select("shingle").collect()], np.int64).view(np.uint64))
 
 
 def _offered(documents: DataFrame, common: np.ndarray, doubled: int) -> DataFrame:
@@ -225,14 +228,19 @@ def _remaining_pairs(shared: DataFrame, sets: DataFrame, found: DataFrame) -> Da
     """All pairs that share a segment, are still in different groups and may be linked.
 
     Of the groups in a segment, the largest needs no comparison within itself: each text
-    outside it meets all others. Crowded segments are cut into blocks on both sides.
+    outside it meets all others. Segments with few texts are joined with themselves;
+    crowded ones are cut into blocks on both sides.
     """
     rows = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("token", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     parts = rows.groupBy("token", "part").count().groupBy("token")
     parts = parts.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("n"), F.count("*").alias("parts")).where("parts > 1")
     count_blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    parts = parts.select("token", F.col("main.part").alias("main"), count_blocks(F.col("n")).alias("nr"), count_blocks(F.col("n") - F.col("main.count")).alias("nw"))
-    rows = rows.join(parts, "token").withColumn("minor", F.col("part") != F.col("main"))
+    parts = parts.select("token", "n", F.col("main.part").alias("main"), count_blocks(F.col("n")).alias("nr"), count_blocks(F.col("n") - F.col("main.count")).alias("nw"))
+    rows = rows.join(parts, "token").withColumn("minor", F.col("part") != F.col("main")).checkpoint()
+    few = rows.where(F.col("n") <= CROWD).select("token", "doc_id", "part")
+    other = few.select("token", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
+    direct = few.withColumnRenamed("doc_id", "a").join(other, "token").where("a < b and part <> part_b").select("a", "b").distinct()
+    rows = rows.where(F.col("n") > CROWD).drop("n")
     tokens = shared.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))  # a bounded share of the text's own shingles
     rows = rows.join(sets.select("doc_id", "size", "sketch"), "doc_id").join(tokens, "doc_id")
     block = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.col(n)).cast("int")
@@ -240,7 +248,8 @@ def _remaining_pairs(shared: DataFrame, sets: DataFrame, found: DataFrame) -> Da
     residents = rows.withColumn("walks", F.lit(False)).withColumn("r", block("nr")).withColumn("w", every("nw"))
     walkers = rows.where("minor").withColumn("walks", F.lit(True)).withColumn("w", block("nw")).withColumn("r", every("nr"))
     met = residents.unionByName(walkers).drop("nr", "nw", "main")
-    return met.groupBy("token", "r", "w").applyInArrow(_compare, "a bigint, b bigint")
+    crowded = met.groupBy("token", "r", "w").applyInArrow(_compare, "a bigint, b bigint")
+    return direct.union(crowded).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
