@@ -32,10 +32,11 @@ HUBS = 24
 SKETCH_BITS = 1024
 #: Most texts of a segment on either side of one comparison task.
 BLOCK = 2_048
+ID_BUCKETS = 1 << 20
 #: Segments with more texts than this are compared in blocks, all others by a plain join.
 CROWD = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SCHEMA = "doc_id bigint, n_shingles bigint, same binary, tokens array<bigint>, failed boolean"
+SCHEMA = "doc_id bigint, size bigint, same binary, sketch binary, tokens array<bigint>, failed boolean"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -124,7 +125,7 @@ def _common_shingles(documents: DataFrame) -> np.ndarray:
 
 
 def _offered(documents: DataFrame, common: np.ndarray, doubled: int) -> DataFrame:
-    """Per document: set size, a digest of its set, and its segments for the join.
+    """Per document: set size, a digest and a parity sketch of its set, and its segments for the join.
 
     Of texts with equal sets, each task offers the first one's segments only.
     """
@@ -145,29 +146,34 @@ def _offered(documents: DataFrame, common: np.ndarray, doubled: int) -> DataFram
                     failed.append(short)
                 ids = batch.column("doc_id").slice(at, len(part))
                 at += len(part)
-                columns = [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), pa.array(tokens, pa.list_(pa.int64())), pa.array(failed)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same", "tokens", "failed"])
+                columns = [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), pa.array(map(parity_sketch, sets), pa.binary()), pa.array(tokens, pa.list_(pa.int64())), pa.array(failed)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "same", "sketch", "tokens", "failed"])
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(each, SCHEMA)
 
 
 def _with_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id, set size, sketch and shingle set of the documents that share a segment with another."""
+    """doc_id and shingle set of some documents.
+
+    A table of hashed ids, at most ID_BUCKETS rows, is broadcast to leave out most other
+    texts before the exact join, so these aren't shuffled.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in slices(batch.column("text")):
-                sets, keys = shingles(part), batch.column("doc_id").slice(at, len(part))
+                keys = batch.column("doc_id").slice(at, len(part))
                 at += len(part)
-                columns = [keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(map(parity_sketch, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sketch", "shingles"])
+                yield pa.RecordBatch.from_arrays([keys, pa.array([s.tobytes() for s in shingles(part)], pa.binary())], ["doc_id", "shingles"])
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(ids, "doc_id", "left_semi")
-    return texts.mapInArrow(each, "doc_id bigint, size bigint, sketch binary, shingles binary")
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("bucket")
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").select("*", bucket)
+    texts = texts.join(F.broadcast(ids.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
+    return texts.join(ids, "doc_id", "left_semi").mapInArrow(each, "doc_id bigint, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) that are linked: first by sizes and sketches, then by their sets."""
 
     @F.arrow_udf("boolean")
@@ -179,14 +185,16 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         rows = zip(a.to_pylist(), b.to_pylist())
         return pa.array([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in rows], pa.bool_())
 
-    def joined(rows: DataFrame, *columns: str) -> DataFrame:
+    def joined(rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame:
         for end in ("a", "b"):
-            rows = rows.join(sets.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
+            rows = rows.join(values.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
         return rows
 
-    kept = joined(pairs, "size", "sketch").where("least(size_a, size_b) * 100 >= greatest(size_a, size_b) * 80")
-    kept = kept.where(near("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b"))).select("a", "b")
-    return joined(kept, "shingles").where(equal_enough("shingles_a", "shingles_b")).select("a", "b")
+    kept = joined(pairs, nodes, "size", "sketch").where("least(size_a, size_b) * 100 >= greatest(size_a, size_b) * 80")
+    kept = kept.where(near("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b"))).select("a", "b").checkpoint()
+    ends = kept.select(F.col("a").alias("doc_id")).union(kept.select("b")).distinct()
+    sets = _with_sets(documents, ends).checkpoint()
+    return joined(kept, sets, "shingles").where(equal_enough("shingles_a", "shingles_b")).select("a", "b").checkpoint()
 
 
 def _hub_pairs(shared: DataFrame) -> DataFrame:
@@ -224,7 +232,7 @@ def _compare(part: pa.Table) -> pa.Table:
     return pa.table({"a": ends.min(1) if len(ends) else ends[:, 0], "b": ends.max(1) if len(ends) else ends[:, 1]})
 
 
-def _remaining_pairs(shared: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+def _remaining_pairs(shared: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
     """All pairs that share a segment, are still in different groups and may be linked.
 
     Of the groups in a segment, the largest needs no comparison within itself: each text
@@ -242,7 +250,7 @@ def _remaining_pairs(shared: DataFrame, sets: DataFrame, found: DataFrame) -> Da
     direct = few.withColumnRenamed("doc_id", "a").join(other, "token").where("a < b and part <> part_b").select("a", "b").distinct()
     rows = rows.where(F.col("n") > CROWD).drop("n")
     tokens = shared.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))  # a bounded share of the text's own shingles
-    rows = rows.join(sets.select("doc_id", "size", "sketch"), "doc_id").join(tokens, "doc_id")
+    rows = rows.join(nodes.select("doc_id", "size", "sketch"), "doc_id").join(tokens, "doc_id")
     block = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     residents = rows.withColumn("walks", F.lit(False)).withColumn("r", block("nr")).withColumn("w", every("nw"))
@@ -273,17 +281,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         offered = spark.read.parquet(path)
         if offered.where("failed").isEmpty():
             break
-    nodes = offered.select("doc_id", "n_shingles", "same")
-    first = nodes.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
+    nodes = offered.drop("tokens", "failed")
+    first = nodes.where("size > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
     tokens = offered.select("doc_id", F.explode("tokens").alias("token"))
     shared = tokens.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")
     # texts with equal sets were offered by several tasks: from here on the first stands for all
     shared = shared.join(nodes.select("doc_id", "same"), "doc_id").join(first, "same")
     shared = shared.select("token", F.col("first").alias("doc_id")).distinct().checkpoint()
-    sets = _with_sets(documents, shared.select("doc_id").distinct()).checkpoint()
-    links = _verified(_hub_pairs(shared), sets).checkpoint()
+    links = _verified(_hub_pairs(shared), nodes, documents)
     found = connected_components(links, "a", "b").checkpoint()
-    links = links.union(_verified(_remaining_pairs(shared, sets, found), sets)).checkpoint()
+    links = links.union(_verified(_remaining_pairs(shared, nodes, found), nodes, documents))
     found = connected_components(links, "a", "b")
-    answer = nodes.join(first, "same", "left").join(found, F.col("first") == F.col("node"), "left")
+    answer = nodes.select("doc_id", F.col("size").alias("n_shingles"), "same").join(first, "same", "left").join(found, F.col("first") == F.col("node"), "left")
     return answer.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
