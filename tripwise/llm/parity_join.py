@@ -94,13 +94,21 @@ def choose_tokens(own: np.ndarray, common: np.ndarray, doubled: int) -> tuple[np
 
 
 def parity_sketch(own: np.ndarray) -> bytes:
-    """One bit per place, flipped by each shingle that falls there."""
-    flips = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """One bit per place, flipped by each shingle that falls there; at least two places a shingle, a power of two."""
+    bits = max(SKETCH_BITS, 1 << (2 * len(own)).bit_length())
+    flips = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(bool)).tobytes()
 
 
-def unpacked(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch that fewer places would have given, as 64-bit numbers."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8))
+
+
+def sketches_allow(a: bytes, b: bytes, sizes: int) -> bool:
+    """False if the sketches prove that two sets, of ``sizes`` shingles together, differ too much."""
+    size = min(len(a), len(b))
+    return 9 * int(np.bitwise_count(folded(a, size) ^ folded(b, size)).sum()) <= sizes
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -178,7 +186,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
 
     @F.arrow_udf("boolean")
     def near(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
-        return pa.array(9 * np.bitwise_count(unpacked(a) ^ unpacked(b)).sum(1, dtype=np.int64) <= sizes.to_numpy())
+        return pa.array(list(map(sketches_allow, a.to_pylist(), b.to_pylist(), sizes.to_pylist())), pa.bool_())
 
     @F.arrow_udf("boolean")
     def equal_enough(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -197,14 +205,22 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
     return joined(kept, sets, "shingles").where(equal_enough("shingles_a", "shingles_b")).select("a", "b").checkpoint()
 
 
-def _hub_pairs(shared: DataFrame) -> DataFrame:
-    """Each text with a few others: of every segment, a few texts stand for all that share it."""
-    hubs = [F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("o"), F.col("doc_id").alias("id"))) for turn in range(HUBS // 2)]
-    chosen = shared.groupBy("token").agg(F.array(*hubs).alias("hubs"))
-    pairs = shared.join(chosen, "token").select(F.col("doc_id").alias("a"), F.explode(F.array_distinct("hubs")).alias("hub"))
-    counts = pairs.select("a", F.col("hub.id").alias("b")).where("a <> b").groupBy("a", "b").count()
-    first = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
-    return counts.withColumn("n", first).where(F.col("n") <= HUBS).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """All pairs of segments with few texts, and from crowded ones each text with a few others.
+
+    The others are chosen alike in all segments, so a text meets the same ones again and
+    again if it shares much with them; those met most often are taken.
+    """
+    few, crowded = shared.where(F.col("n") <= CROWD), shared.where(F.col("n") > CROWD)
+    other = few.select("token", F.col("doc_id").alias("b"))
+    direct = few.select("token", F.col("doc_id").alias("a")).join(other, "token").where("a < b").select("a", "b")
+    masks = np.random.default_rng(1).integers(0, 1 << 62, HUBS // 2).tolist()
+    hubs = [F.min(F.col("doc_id").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in masks]
+    chosen = crowded.groupBy("token").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
+    pairs = crowded.join(chosen, "token").select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b")).where("a <> b")
+    met = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    pairs = pairs.groupBy("a", "b").count().withColumn("place", F.row_number().over(met)).where(F.col("place") <= HUBS)
+    return direct.union(pairs.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
 def _compare(part: pa.Table) -> pa.Table:
@@ -215,7 +231,7 @@ def _compare(part: pa.Table) -> pa.Table:
     part = part.combine_chunks()
     token, walks = part["token"][0].as_py(), part["walks"].to_numpy()
     ids, groups, sizes = (part[c].to_numpy() for c in ("doc_id", "part", "size"))
-    sketches, tokens = unpacked(part["sketch"].combine_chunks()), part["tokens"]
+    sketches, tokens = np.stack([folded(x, SKETCH_BITS // 8) for x in part["sketch"].to_pylist()]), part["tokens"]
     a, b, found = np.flatnonzero(walks), np.flatnonzero(~walks), []
     minor = part["minor"].to_numpy()
     for at in range(0, len(a), 64):
@@ -232,32 +248,26 @@ def _compare(part: pa.Table) -> pa.Table:
     return pa.table({"a": ends.min(1) if len(ends) else ends[:, 0], "b": ends.max(1) if len(ends) else ends[:, 1]})
 
 
-def _remaining_pairs(shared: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs that share a segment, are still in different groups and may be linked.
+def _remaining_pairs(crowded: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs that share a crowded segment, are still in different groups and may be linked.
 
     Of the groups in a segment, the largest needs no comparison within itself: each text
-    outside it meets all others. Segments with few texts are joined with themselves;
-    crowded ones are cut into blocks on both sides.
+    outside it meets all others. Both sides are cut into blocks.
     """
-    rows = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("token", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    rows = crowded.join(found, F.col("doc_id") == F.col("node"), "left").select("token", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     parts = rows.groupBy("token", "part").count().groupBy("token")
     parts = parts.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("n"), F.count("*").alias("parts")).where("parts > 1")
     count_blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    parts = parts.select("token", "n", F.col("main.part").alias("main"), count_blocks(F.col("n")).alias("nr"), count_blocks(F.col("n") - F.col("main.count")).alias("nw"))
-    rows = rows.join(parts, "token").withColumn("minor", F.col("part") != F.col("main")).checkpoint()
-    few = rows.where(F.col("n") <= CROWD).select("token", "doc_id", "part")
-    other = few.select("token", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
-    direct = few.withColumnRenamed("doc_id", "a").join(other, "token").where("a < b and part <> part_b").select("a", "b").distinct()
-    rows = rows.where(F.col("n") > CROWD).drop("n")
-    tokens = shared.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))  # a bounded share of the text's own shingles
+    parts = parts.select("token", F.col("main.part").alias("main"), count_blocks(F.col("n")).alias("nr"), count_blocks(F.col("n") - F.col("main.count")).alias("nw"))
+    rows = rows.join(parts, "token").withColumn("minor", F.col("part") != F.col("main"))
+    tokens = crowded.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))  # a bounded share of the text's own shingles
     rows = rows.join(nodes.select("doc_id", "size", "sketch"), "doc_id").join(tokens, "doc_id")
     block = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     residents = rows.withColumn("walks", F.lit(False)).withColumn("r", block("nr")).withColumn("w", every("nw"))
     walkers = rows.where("minor").withColumn("walks", F.lit(True)).withColumn("w", block("nw")).withColumn("r", every("nr"))
     met = residents.unionByName(walkers).drop("nr", "nw", "main")
-    crowded = met.groupBy("token", "r", "w").applyInArrow(_compare, "a bigint, b bigint")
-    return direct.union(crowded).distinct()
+    return met.groupBy("token", "r", "w").applyInArrow(_compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -269,8 +279,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links. Ids must be unique and not NULL; other columns are ignored.
 
     Equal sets are linked by their digest. Each other text is first compared with a few
-    that share many segments with it, which joins most groups of copies with little work.
-    All pairs that share a segment and are still apart are then compared.
+    that share segments with it, which joins most groups of copies with little work. All
+    pairs that share a segment and are still apart are then compared.
     """
     spark = documents.sparkSession
     work = new_work_dir(spark, "near-duplicates")
@@ -287,10 +297,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = tokens.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")
     # texts with equal sets were offered by several tasks: from here on the first stands for all
     shared = shared.join(nodes.select("doc_id", "same"), "doc_id").join(first, "same")
-    shared = shared.select("token", F.col("first").alias("doc_id")).distinct().checkpoint()
-    links = _verified(_hub_pairs(shared), nodes, documents)
+    shared = shared.groupBy("token", F.col("first").alias("doc_id")).agg(F.max("n").alias("n")).checkpoint()
+    links = _verified(_first_pairs(shared), nodes, documents)
     found = connected_components(links, "a", "b").checkpoint()
-    links = links.union(_verified(_remaining_pairs(shared, nodes, found), nodes, documents))
+    links = links.union(_verified(_remaining_pairs(shared.where(F.col("n") > CROWD), nodes, found), nodes, documents))
     found = connected_components(links, "a", "b")
     answer = nodes.select("doc_id", F.col("size").alias("n_shingles"), "same").join(first, "same", "left").join(found, F.col("first") == F.col("node"), "left")
     return answer.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
