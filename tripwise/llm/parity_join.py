@@ -36,7 +36,7 @@ ID_BUCKETS = 1 << 20
 #: Segments with more texts than this are compared in blocks, all others by a plain join.
 CROWD = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SCHEMA = "doc_id bigint, size bigint, same binary, sketch binary, tokens array<bigint>, failed boolean"
+SCHEMA = "doc_id bigint, size bigint, same binary, sketch binary, brief binary, tokens array<bigint>, failed boolean"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -154,8 +154,10 @@ def _offered(documents: DataFrame, common: np.ndarray, doubled: int) -> DataFram
                     failed.append(short)
                 ids = batch.column("doc_id").slice(at, len(part))
                 at += len(part)
-                columns = [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), pa.array(map(parity_sketch, sets), pa.binary()), pa.array(tokens, pa.list_(pa.int64())), pa.array(failed)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "same", "sketch", "tokens", "failed"])
+                sketches = list(map(parity_sketch, sets))
+                brief = [folded(s, SKETCH_BITS // 8).tobytes() for s in sketches]
+                columns = [ids, pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x, pa.binary()) for x in (same, sketches, brief)), pa.array(tokens, pa.list_(pa.int64())), pa.array(failed)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "same", "sketch", "brief", "tokens", "failed"])
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(each, SCHEMA)
 
@@ -231,7 +233,7 @@ def _compare(part: pa.Table) -> pa.Table:
     part = part.combine_chunks()
     token, walks = part["token"][0].as_py(), part["walks"].to_numpy()
     ids, groups, sizes = (part[c].to_numpy() for c in ("doc_id", "part", "size"))
-    sketches, tokens = np.stack([folded(x, SKETCH_BITS // 8) for x in part["sketch"].to_pylist()]), part["tokens"]
+    sketches, tokens = np.frombuffer(b"".join(part["brief"].to_pylist()), np.uint64).reshape(len(part), -1), part["tokens"]
     a, b, found = np.flatnonzero(walks), np.flatnonzero(~walks), []
     minor = part["minor"].to_numpy()
     for at in range(0, len(a), 64):
@@ -261,7 +263,7 @@ def _remaining_pairs(crowded: DataFrame, nodes: DataFrame, found: DataFrame) ->
     parts = parts.select("token", F.col("main.part").alias("main"), count_blocks(F.col("n")).alias("nr"), count_blocks(F.col("n") - F.col("main.count")).alias("nw"))
     rows = rows.join(parts, "token").withColumn("minor", F.col("part") != F.col("main"))
     tokens = crowded.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))  # a bounded share of the text's own shingles
-    rows = rows.join(nodes.select("doc_id", "size", "sketch"), "doc_id").join(tokens, "doc_id")
+    rows = rows.join(nodes.select("doc_id", "size", "brief"), "doc_id").join(tokens, "doc_id")
     block = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     residents = rows.withColumn("walks", F.lit(False)).withColumn("r", block("nr")).withColumn("w", every("nw"))
