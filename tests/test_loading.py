@@ -235,3 +235,13 @@ def test_month_ranges(spark):
     lines = landing_lines(spark, {"trips/2024/02-000.csv": [], "trips/2024/02-001.csv": [], "trips/2030/01-000.csv": []})
     avail = {r.month: (r.files, r.available) for r in loading.month_availability(spark, lines, "2024-01-01", "2024-02-29").collect()}
     assert avail == {dt.date(2024, 1, 1): (0, False), dt.date(2024, 2, 1): (2, True)}
+
+
+def test_routine_load_after_a_backfill_in_the_same_folder(spark):
+    table, work = new_raw(spark, [trip("2024-01-05 08:00:00")])
+    lines = landing_lines(spark, {"trips/2024/01-001.csv": [record("2024-01-06 08:00:00")], "trips/2024/02-001.csv": [record("2024-02-06 08:00:00")]})
+    loading.backfill(spark, table, lines, work, today="2024-02-10", start="2024-01")
+    for _ in range(2):
+        report = loading.incremental_load(spark, table, lines, work, today="2024-02-10").first()
+        assert (report["status"], report["loaded"]) == ("loaded", 1)
+    assert [s.month for s, _ in starts(spark, table)] == [1, 2]

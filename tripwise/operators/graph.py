@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.operators.components import connected_components
+
 def station_nodes(facts: DataFrame) -> DataFrame:
     """Every station id that starts or ends a fact."""
     return (
@@ -31,7 +33,7 @@ def directed_edges(facts: DataFrame) -> DataFrame:
 
 
 def station_importance_rank(
-    facts: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_blocks: int = 40, block: int = 10
+    facts: DataFrame, damping: float = 0.85, tol: float = 1e-6, block: int = 10
 ) -> DataFrame:
     """Weighted PageRank with teleport (1 - damping) / N and dangling mass spread evenly.
 
@@ -56,7 +58,8 @@ def station_importance_rank(
     teleport = (1.0 - damping) / n
     x = nodes.select("station_id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
     zeros = nodes.select("station_id", F.lit(0.0).alias("inflow"))
-    for _ in range(max_blocks):
+    change = None
+    while change is None or change >= tol:
         previous = x
         for _ in range(block):
             # one shuffle per step: edge contributions and a zero per node, summed per node
@@ -74,48 +77,12 @@ def station_importance_rank(
             .agg(F.max(F.abs(c("x") - c("_old")) / c("_old")))
             .first()[0]
         )
-        if change is not None and change < tol:
-            break
     total = x.agg(F.sum("x")).first()[0]
     return x.select("station_id", (c("x") / F.lit(total)).alias("rank"))
 
 
-def station_network_components(facts: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Connected components of the undirected station graph, labelled by their smallest station id.
-
-    Min-label propagation: each round, a station takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes.
-    """
-    c = F.col
-    nodes = station_nodes(facts)
-    pairs = (
-        facts.where(c("start_station_id") != c("end_station_id"))
-        .select(
-            F.least("start_station_id", "end_station_id").alias("a"),
-            F.greatest("start_station_id", "end_station_id").alias("b"),
-        )
-        .distinct()
-    )
-    links = (
-        pairs.select(c("a").alias("src"), c("b").alias("dst"))
-        .unionByName(pairs.select(c("b").alias("src"), c("a").alias("dst")))
-        .checkpoint(eager=True)
-    )
-    labels = nodes.select("station_id", c("station_id").alias("component_id")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = (
-            links.join(labels.select(c("station_id").alias("src"), "component_id"), "src")
-            .groupBy(c("dst").alias("station_id"))
-            .agg(F.min("component_id").alias("offer"))
-        )
-        updated = labels.join(offered, "station_id", "left").select(
-            "station_id",
-            F.least(c("component_id"), F.coalesce(c("offer"), c("component_id"))).alias("component_id"),
-            (c("offer") < c("component_id")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(c("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+def station_network_components(facts: DataFrame) -> DataFrame:
+    """Connected components of the undirected station graph, labelled by their smallest station id."""
+    found = connected_components(directed_edges(facts), "src", "dst")
+    labels = station_nodes(facts).join(found, F.col("station_id") == F.col("node"), "left")
+    return labels.select("station_id", F.coalesce("component", "station_id").alias("component_id"))

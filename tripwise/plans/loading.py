@@ -14,6 +14,7 @@ reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -236,6 +237,14 @@ def reload_month(
     return deleted
 
 
+def _run_key(lines: DataFrame, months: list[dt.date]) -> str:
+    """A name for the load of these months from their files as they are now."""
+    wanted = file_month(F.col("file_path")).isin(*[F.lit(m.isoformat()).cast("date") for m in months]) if months else F.lit(False)
+    state = lines.where(wanted).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("file_path", "line_no", "line")).alias("x")).first()
+    text = f"{[m.isoformat() for m in months]} {state['n']} {state['x']}"
+    return f"run-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
+
+
 def run_months(
     spark: SparkSession,
     table: str,
@@ -246,6 +255,9 @@ def run_months(
 ) -> DataFrame:
     """Reload the given months in ascending order; months without a file are skipped.
 
+    Progress is kept per set of months and content of their files, so a work folder can
+    serve any number of runs: other months or changed files are parsed and loaded anew.
+
     A month whose write fails is reported as failed and the run goes on. Running
     again with the same work folder resumes after the last completed month; with
     ``max_loads`` a run stops on its own after that many month loads, to be
@@ -260,6 +272,7 @@ def run_months(
         .distinct()
         .collect()
     }
+    work_dir = os.path.join(work_dir, _run_key(lines, months))
     stage = stage_landing(spark, lines, [m for m in months if m in available], work_dir)
     progress = Progress(spark, work_dir)
     report = []
@@ -318,7 +331,14 @@ def incremental_load(
     elif not decision["file_present"]:
         outcome = [(month, "no_file", 0, 0, 0)]
     else:
-        report = run_months(spark, table, lines, [month], work_dir).collect()
+        # a finished run is over: the next one reloads the month even if its files are unchanged
+        turn = 0
+        while _path_exists(spark, os.path.join(work_dir, f"routine-{turn}", "finished")):
+            turn += 1
+        folder = os.path.join(work_dir, f"routine-{turn}")
+        report = run_months(spark, table, lines, [month], folder).collect()
+        if all(r["status"] == "loaded" for r in report):
+            _touch(spark, os.path.join(folder, "finished"))
         outcome = [tuple(r) for r in report]
     return spark.createDataFrame(outcome, REPORT_SCHEMA)
 

@@ -32,16 +32,16 @@ UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Possessive quantifiers match long runs without backtracking (or deep recursion).
 LEADING_COMMA_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
-TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
-DECIMAL_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def file_month(path: Column) -> Column:
-    """First day of the month a landing file is for, from the YYYY/MM in its path."""
+    """First day of the month a landing file is for, from the YYYY/MM in its path; NULL for no such month."""
     year = F.regexp_extract(path, FILE_MONTH_PATTERN, 1)
     month = F.regexp_extract(path, FILE_MONTH_PATTERN, 2)
-    return F.when(year != "", F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    return F.when((year != "") & month.between("01", "12"), F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
 
 
 def month_path_filter(month: dt.date) -> Column:
