@@ -15,7 +15,7 @@ def dedup_trips(raw: DataFrame, keys: list[str] | None = None, columns: list[str
     """Keep one whole row per key; NULL key parts group together.
 
     The survivor is the smallest row by the non-key columns in schema order, which
-    is one of the rows of the group. It is taken with a hash aggregate rather than
+    is one of the rows of the group. It is taken with an aggregate rather than
     a window: the partial aggregate runs before the shuffle, so a key held by a huge
     number of copies (for example all-NULL keys) never lands whole in one task.
     """
