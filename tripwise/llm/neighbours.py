@@ -9,21 +9,21 @@ blocks are opened from the highest bound down until none can still change the re
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.parity_join import shingles
-from tripwise.llm.words import Remembered, slices, split_words
+from tripwise.llm.words import WordBatch, ragged_take, slices, split_words
 
 MARKS = ".,;:!?\"'()[]{}<>*#%&$|-_/\\"
 STEMS = (4, 5, 6)
-BLOCK = 64
+BLOCK = 1_024
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,24 @@ class Search:
     prior_weight: float = 0.3
 
 
-def word_terms(word: str) -> tuple[str, ...]:
-    """A word in lower case without marks around it, and its beginnings, each ended by a star."""
-    bare = word.lower().strip(MARKS)
-    return (bare, *(bare[:n] + "*" for n in STEMS if len(bare) >= n)) if bare else ()
+def word_terms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each word in lower case without marks around it, and its beginnings, each ended by a star; also whose term each is."""
+    bare = pc.utf8_trim(pc.utf8_lower(words), MARKS)
+    lengths = pc.utf8_length(bare).to_numpy(zero_copy_only=False)
+    owners = [np.flatnonzero(lengths >= n) for n in (1, *STEMS)]
+    own = [bare.take(pa.array(at)) for at in owners]
+    starred = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(part, 0, n), "*", "") for part, n in zip(own[1:], STEMS)]
+    return pa.concat_arrays([own[0], *(part.cast(own[0].type) for part in starred)]), np.concatenate(owners)
+
+
+def term_counts(words: WordBatch, terms: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and number of occurrences, by text and term. ``terms`` (below ``size``) belong to the distinct words ``owners``."""
+    order = np.argsort(owners, kind="stable")
+    starts = np.searchsorted(owners[order], np.arange(len(words.distinct) + 1))
+    flat, bounds = ragged_take(terms[order], starts, words.codes)
+    texts = np.repeat(np.arange(len(words.counts)), np.diff(bounds[words.starts]))
+    held, counts = np.unique(texts * size + flat, return_counts=True)
+    return held // size, held % size, counts
 
 
 def _vocabulary(examples: DataFrame, search: Search) -> list:
@@ -50,17 +64,15 @@ def _vocabulary(examples: DataFrame, search: Search) -> list:
         for batch in batches:
             at = 0
             for texts in slices(batch.column("text")):
-                labels = batch.column("label").slice(at, len(texts)).to_pylist()
+                toxic = batch.column("label").slice(at, len(texts)).to_numpy(zero_copy_only=False) > 0
                 at += len(texts)
                 words = split_words(texts)
-                terms = [word_terms(w) for w in words.distinct.to_pylist()]
-                found: tuple[Counter, Counter] = (Counter(), Counter())
-                for i, label in enumerate(labels):
-                    own = np.unique(words.codes[words.starts[i] : words.starts[i + 1]]).tolist()
-                    found[int(label > 0)].update({t for c in own for t in terms[c]})
-                every = list(found[0] | found[1])
-                columns = [pa.array(every, pa.string()), *(pa.array([f[t] for t in every], pa.int64()) for f in found)]
-                yield pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
+                terms, owners = word_terms(words.distinct)
+                coded = pc.dictionary_encode(terms)
+                size = len(coded.dictionary)
+                of, term, _ = term_counts(words, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), owners, max(1, size))
+                found = [np.bincount(term[toxic[of] == label], minlength=size) for label in (False, True)]
+                yield pa.RecordBatch.from_arrays([coded.dictionary.cast(pa.string()), *map(pa.array, found)], ["term", "clean", "toxic"])
 
     sums = examples.agg(F.count("*").alias("n"), F.sum(F.when(F.col("label") > 0, 1).otherwise(0)).alias("t")).first()
     if not sums.t or sums.t == sums.n:
@@ -77,35 +89,21 @@ def _vocabulary(examples: DataFrame, search: Search) -> list:
 class ExampleIndex:
     """Block-max inverted index over TF-IDF vectors of labelled examples."""
 
-    def __init__(self, terms: dict[str, int], weights: np.ndarray, search: Search, base_rate: float):
+    def __init__(self, terms: list[str], weights: np.ndarray, search: Search, base_rate: float):
         self.terms, self.idf, self.search, self.base_rate = terms, weights, search, base_rate
-        self.known = Remembered(self._known_terms, 300_000)
         self.fill([], [], [])
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "known"}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.known = Remembered(self._known_terms, 300_000)
-
-    def _known_terms(self, words: list[str]) -> list[tuple[int, ...]]:
-        get = self.terms.get
-        return [tuple(i for i in map(get, word_terms(w)) if i is not None) for w in words]
-
     def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """Unit vectors as term numbers and weights; a text without known terms has none."""
         words = split_words(texts)
-        own = self.known.of(words.distinct.to_pylist())
-        telling = np.fromiter(map(bool, own), bool, len(own))
-        at = np.flatnonzero(telling[words.codes]) if len(own) else np.zeros(0, np.int64)
-        bounds = np.searchsorted(at, words.starts)
-        found = []
-        for a, b in zip(bounds, bounds[1:]):
-            terms, counts = np.unique([t for c in words.codes[at[a:b]].tolist() for t in own[c]], return_counts=True)
-            weights = (1 + np.log(counts)) * self.idf[terms.astype(np.int64)]
-            found.append((terms.astype(np.int64), weights / (np.sqrt((weights**2).sum()) or 1.0)))
-        return found
+        terms, owners = word_terms(words.distinct)
+        places = pc.fill_null(pc.index_in(terms, value_set=pa.array(self.terms, terms.type)), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        known = places >= 0
+        of, term, counts = term_counts(words, places[known], owners[known], max(1, len(self.terms)))
+        weights = (1 + np.log(counts)) * self.idf[term]
+        weights /= np.sqrt(np.bincount(of, weights**2, len(texts)))[of]
+        bounds = np.searchsorted(of, np.arange(len(texts) + 1))
+        return [(term[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def fill(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Index examples in the given order."""
@@ -176,7 +174,7 @@ def build_index(examples: DataFrame, search: Search = Search()) -> ExampleIndex:
     terms = _vocabulary(distinct, search)
     total = distinct.agg(F.count("*").alias("n"), F.sum("label").alias("t")).first()
     idf = np.log1p(total.n / np.array([r.n for r in terms], float)) if terms else np.zeros(0)
-    index = ExampleIndex({r.term: i for i, r in enumerate(terms)}, idf, search, 0.0)
+    index = ExampleIndex([r.term for r in terms], idf, search, 0.0)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
