@@ -4,7 +4,7 @@ Texts are compared by the exact cosine of their TF-IDF vectors. The vocabulary h
 the words and word beginnings that toxic examples use significantly more often than
 others, so inflected forms are found too. Each term lists the blocks of examples that
 hold it with its greatest weight there. These lists bound what a block can score;
-blocks are opened from the highest bound down until none can still change the result.
+only blocks that can still change the result are read.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from tripwise.llm.words import WordBatch, ragged_take, slices, split_words
 
 MARKS = ".,;:!?\"'()[]{}<>*#%&$|-_/\\"
 STEMS = (4, 5, 6)
-BLOCK = 1_024
+BLOCK = 128
+OPENED_FIRST = 4
 
 
 @dataclass(frozen=True)
@@ -106,48 +107,63 @@ class ExampleIndex:
         return [(term[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def fill(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Index examples in the given order."""
-        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, np.float64)
-        sizes = [len(t) for t, _ in vectors]
-        self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        self.held = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)])
-        self.weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
-        blocks = np.repeat(np.arange(len(ids)), sizes).astype(np.int64) // BLOCK
+        """Index examples. Those with the same terms, rarest first, share blocks, so that few blocks can hold near ones."""
+        order = sorted(range(len(ids)), key=lambda i: vectors[i][0][np.argsort(-self.idf[vectors[i][0]], kind="stable")].tolist())
+        self.ids, self.labels = np.array(ids, np.int64)[order], np.array(labels, np.float64)[order]
         self.blocks = -(-len(ids) // BLOCK)
-        lists, place = np.unique(self.held * max(1, self.blocks) + blocks, return_inverse=True)
-        self.greatest = np.zeros(len(lists))
-        np.maximum.at(self.greatest, place, self.weights)
+        terms = np.concatenate([np.zeros(0, np.int64), *(vectors[i][0] for i in order)])
+        weights = np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])
+        examples = np.repeat(np.arange(len(ids)), [len(vectors[i][0]) for i in order])
+        by_term = np.lexsort((examples, terms))
+        self.examples, self.weights = examples[by_term], weights[by_term]
+        lists, first = np.unique(terms[by_term] * max(1, self.blocks) + self.examples // BLOCK, return_index=True)
+        self.greatest = np.maximum.reduceat(self.weights, first) if len(first) else np.zeros(0)
         self.list_blocks = lists % max(1, self.blocks)
-        self.list_starts = np.searchsorted(lists, np.arange(len(self.terms) + 1) * max(1, self.blocks))
+        self.list_starts = np.append(first, len(self.weights))
+        self.term_starts = np.searchsorted(lists, np.arange(len(self.terms) + 1) * max(1, self.blocks))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples; of equal ones those indexed first."""
-        bounds = np.zeros(self.blocks)
-        query = np.zeros(len(self.terms))
-        query[terms] = weights
-        for term, weight in zip(terms, weights):
-            part = slice(self.list_starts[term], self.list_starts[term + 1])
-            bounds[self.list_blocks[part]] += weight * self.greatest[part]
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            full = len(best) == self.search.neighbours
-            if bounds[block] <= 0 or full and bounds[block] < scores[-1] - 1e-9:
-                break
-            first, last = block * BLOCK, min(len(self.ids), (block + 1) * BLOCK)
-            a, b = self.starts[first], self.starts[last]
-            sums = np.concatenate([[0.0], np.cumsum(query[self.held[a:b]] * self.weights[a:b])])
-            found = np.diff(sums[self.starts[first : last + 1] - a]).round(9)
-            best = np.concatenate([best, np.arange(first, last)[found > 0]])
-            scores = np.concatenate([scores, found[found > 0]])
-            order = np.lexsort((best, -scores))[: self.search.neighbours]
-            best, scores = best[order], scores[order]
-        return best, scores
+        """Positions and cosines of the nearest examples; of equal ones those with the smallest ids.
+
+        The most promising blocks set a score to beat; then all blocks that may reach it are read.
+        """
+        lists, bounds = ragged_take(np.arange(len(self.greatest)), self.term_starts, terms)
+        factors = np.repeat(weights, np.diff(bounds))
+        limits = np.bincount(self.list_blocks[lists], self.greatest[lists] * factors, minlength=self.blocks)
+        opened = np.zeros(self.blocks, bool)
+        opened[np.argsort(-limits, kind="stable")[:OPENED_FIRST]] = True
+        best, scores = self._best_of(opened, lists, factors)
+        if len(best) == self.search.neighbours:
+            reach = limits >= scores[-1] - 1e-9
+            if not (reach & ~opened).any():
+                return best, scores
+            opened |= reach
+        else:
+            opened[:] = True
+        return self._best_of(opened, lists, factors)
+
+    def _best_of(self, opened: np.ndarray, lists: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples within some blocks."""
+        read = opened[self.list_blocks[lists]]
+        at, bounds = ragged_take(np.arange(len(self.weights)), self.list_starts, lists[read])
+        sums = np.bincount(self.examples[at], self.weights[at] * np.repeat(factors[read], np.diff(bounds)))
+        best = np.flatnonzero(sums > 0)
+        scores = sums[best].round(9)
+        wanted = self.search.neighbours
+        if len(best) > wanted:
+            near = scores >= np.partition(scores, -wanted)[-wanted]
+            best, scores = best[near], scores[near]
+        order = np.lexsort((self.ids[best], -scores))[:wanted]
+        return best[order], scores[order]
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        """Score and evidence (ids of the nearest examples) of each text."""
-        scores, evidence = [], []
+        """Score and evidence (ids of the nearest examples) of each text; equal vectors are looked up once."""
+        scores, evidence, known = [], [], {b"": (np.zeros(0, np.int64), np.zeros(0))}
         for terms, weights in self.vectors(texts):
-            best, near = self.nearest(terms, weights) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
+            key = terms.tobytes() + weights.tobytes()
+            if key not in known:
+                known[key] = self.nearest(terms, weights)
+            best, near = known[key]
             prior = self.search.prior_weight
             scores.append(float((near @ self.labels[best] + prior * self.base_rate) / (near.sum() + prior)))
             evidence.append(self.ids[best].tolist())
