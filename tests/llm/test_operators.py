@@ -129,12 +129,13 @@ def test_nearest_examples_find_held_out_toxic_texts(spark):
     found = neighbours.score(rows.where("doc_id >= 800"), index).select("label", "toxicity.*").collect()
     assert np.mean([(r.score >= 0.3) == (r.label == 1) for r in found]) > 0.97
     dense = np.zeros((len(index.ids), len(index.terms)))
-    for i, (a, b) in enumerate(zip(index.starts, index.starts[1:])):
-        dense[i, index.held[a:b]] = index.weights[a:b]
+    bounds = index.list_starts[index.term_starts]
+    for term, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        dense[index.examples[a:b], term] = index.weights[a:b]
     for terms, weights in index.vectors(pa.array([r.text for r in rows.where("label = 1").limit(40).collect()])):
         if len(terms):
             scores = (dense[:, terms] @ weights).round(9)
-            expected = [i for i in np.lexsort((np.arange(len(scores)), -scores))[:15] if scores[i] > 0]
+            expected = [i for i in np.lexsort((index.ids, -scores))[:15] if scores[i] > 0]
             assert index.nearest(terms, weights)[0].tolist() == expected
     odd = neighbours.score(_odd_rows(spark), neighbours.build_index(rows.limit(0))).select("toxicity.score").collect()
     assert {r.score for r in odd} == {0.0}
