@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripwise.llm import bpe, classifier, licences, mixing, neighbours, ring, token_store
-from tripwise.llm.compression import quality_rules
+from tripwise.llm.compression import fit_bands, quality_rules
 from tripwise.llm.wavelet import WaveletMatrix
 from tripwise.session import new_work_dir
 
@@ -74,6 +74,23 @@ def test_repeated_phrases_and_bands(spark):
     assert (last.n_dup_lines, last.n_symbols, last.word_chars) == (2, 2, 6)
 
 
+def _prose(rng, words, size):
+    """Made-up text of ``size`` bytes in random words."""
+    return " ".join(rng.choices(words, k=size // 3))[:size]
+
+
+def test_bands_follow_the_length_of_clean_texts(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(2000)]
+    texts = [(i, _prose(rng, words, int(2 ** rng.uniform(8, 15))), 1) for i in range(900)]
+    dull = [(i, _prose(rng, words[:300], int(2 ** rng.uniform(12, 15))), 0) for i in range(900, 930)]
+    rows = spark.createDataFrame(texts + dull, "doc_id long, text string, label int")
+    held = quality_rules(rows.where("doc_id >= 600"), fit_bands(rows.where("doc_id < 600"))).select("label", "rules.*").collect()
+    assert not any(r.base_failed for r in held)
+    assert np.mean([r.kept for r in held if r.label == 1]) > 0.99
+    assert not any(r.kept for r in held if r.label == 0)
+
+
 def test_shards_are_balanced_and_gapless(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 8).alias("size"), F.lit(1).alias("slot"))
     found = ring.assign_shards(rows, 7).groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.countDistinct("slot").alias("d"), F.max("slot").alias("m")).collect()

@@ -2,7 +2,7 @@
 
 Repetitive text compresses far better than prose of its length, encoded or random
 text far worse. A text's zstandard ratio is held against limits for its length,
-once for the whole text and once for each chunk of a fixed size, so that a long
+learned from clean texts, once for the whole text and once for each chunk of a fixed size, so that a long
 document cannot hide a bad stretch. Base counts of words, symbols, repeated lines
 and repeated phrases come from the same pass.
 """
@@ -10,10 +10,11 @@ and repeated phrases come from the same pass.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,37 +24,47 @@ from tripwise.llm.words import slices, split_words
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\v\f\r"
 WINDOW = 5
+#: A fit needs so many clean texts. Its limits hold this share of them, widened by ROOM; a spread counts as LEAST_SPREAD at least.
+LEAST_EXAMPLES = 200
+HELD = 0.9995
+ROOM = 1.3
+LEAST_SPREAD = 0.02
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RULE_TYPE = "struct<" + ", ".join(f"{m}: bigint" for m in MEASURES) + ", base_failed: boolean, ratio: double, least_chunk: double, most_chunk: double, kept: boolean>"
 
 
 @dataclass(frozen=True)
 class Bands:
-    """Limits of the compression ratio (bytes before over bytes after).
-
-    ``whole`` and ``chunk`` map a least size in bytes to the lowest and highest
-    ratio allowed from there on. Prose compresses better the longer it is, so the
-    limits rise with the size; below the first size there is no verdict, as the
-    frame of a compressed block outweighs the text.
+    """Limits of the compression ratio (bytes before over bytes after) that follow the length.
+
+    ``middle`` and ``spread`` are polynomials of log2 of the size in bytes, highest power
+    first: the usual ratio of clean texts and how far they lie from it on average. A ratio
+    may lie ``low`` spreads below to ``high`` spreads above the middle. Both polynomials
+    hold from ``shortest`` to ``longest`` bytes. Past that the lower limit stays and the
+    upper one rises on by ``rise`` per doubling, as prose compresses better the longer it
+    is. Under ``least_bytes`` there is no verdict: the frame of a compressed block
+    outweighs the text. A chunk is judged like a text of its size.
     """
 
-    whole: tuple[tuple[int, float, float], ...] = (
-        (256, 1.1, 2.4),
-        (1_024, 1.35, 2.6),
-        (4_096, 1.45, 3.0),
-        (16_384, 1.5, 3.3),
-        (65_536, 1.5, 3.8),
-    )
+    middle: tuple[float, ...] = (0.00011811, -0.01861616, 0.52032932, -1.61620273)
+    spread: tuple[float, ...] = (0.00193259, -0.05068251, 0.35763345)
+    low: float = 7.97
+    high: float = 5.33
+    shortest: int = 128
+    longest: int = 60_348
+    rise: float = 0.0449
+    least_bytes: int = 128
     chunk_bytes: int = 4_096
-    chunk: tuple[float, float] = (1.35, 3.5)
     level: int = 3
 
-    def allowed(self, size: int) -> tuple[float, float]:
-        low, high = 0.0, float("inf")
-        for least, a, b in self.whole:
-            if size >= least:
-                low, high = a, b
-        return low, high
+    def allowed(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lowest and highest ratio for each size."""
+        sizes = np.asarray(sizes)
+        length = np.log2(np.clip(sizes, self.shortest, self.longest))
+        middle, spread = np.polyval(self.middle, length), np.maximum(np.polyval(self.spread, length), LEAST_SPREAD)
+        beyond = self.rise * np.log2(np.maximum(sizes, self.longest) / self.longest)
+        judged = sizes >= self.least_bytes
+        return np.where(judged, middle - self.low * spread, 0.0), np.where(judged, middle + self.high * spread + beyond, np.inf)
 
 
 def _repeated_words(codes: np.ndarray) -> int:
@@ -93,20 +104,22 @@ def measure(texts: pa.Array, bands: Bands) -> pa.StructArray:
     """Counts and verdict of each text; see :func:`quality_rules` for their meaning."""
     words = split_words(texts)
     pack = zstandard.ZstdCompressor(level=bands.level, write_content_size=False).compress
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    lows, highs = bands.allowed(sizes)
+    chunk_low, chunk_high = bands.allowed(bands.chunk_bytes)
     rows = []
     for i, text in enumerate(texts.to_pylist()):
         text, codes = text or "", words.codes[words.starts[i] : words.starts[i + 1]]
         n, repeated = len(codes), _repeated_words(codes)
         base_failed = n < 10 or 100 * repeated > 20 * n
         data = text.encode()
-        low, high = bands.allowed(len(data))
         ratio = len(data) / len(pack(data)) if data else 1.0
-        kept = not base_failed and low <= ratio <= high
+        kept = not base_failed and bool(lows[i] <= ratio <= highs[i])
         chunks = [
             bands.chunk_bytes / len(pack(data[at : at + bands.chunk_bytes]))
             for at in range(0, len(data) - bands.chunk_bytes + 1, bands.chunk_bytes)
         ]
-        kept = kept and all(bands.chunk[0] <= part <= bands.chunk[1] for part in chunks)
+        kept = kept and all(chunk_low <= part <= chunk_high for part in chunks)
         rows.append(
             (
                 n,
@@ -145,3 +158,38 @@ def quality_rules(documents: DataFrame, bands: Bands = Bands(), name: str = "rul
             yield pa.concat_arrays(parts) if parts else measure(texts, bands)
 
     return documents.withColumn(name, judged.asNondeterministic()("text"))
+
+
+def fit_bands(examples: DataFrame, bands: Bands = Bands()) -> Bands:
+    """Limits that hold the clean ones (label 1) of labelled texts, with some room.
+
+    Texts that fail the base counts are left out. One row of numbers per example comes
+    back, so ``examples`` must be a bounded sample. With under ``LEAST_EXAMPLES`` clean
+    ones, ``bands`` is returned.
+    """
+    clean = quality_rules(examples.where("label = 1"), bands, "_rules").where("not _rules.base_failed")
+    rows = clean.select(F.octet_length("text"), "_rules.ratio", "_rules.least_chunk", "_rules.most_chunk").collect()
+    found = np.array(rows, dtype=float).reshape(-1, 4)
+    found = found[found[:, 0] >= bands.least_bytes]
+    if len(found) < LEAST_EXAMPLES:
+        return bands
+    long = found[~np.isnan(found[:, 2])]
+    size = np.concatenate([found[:, 0], np.full(2 * len(long), bands.chunk_bytes)])
+    ratio = np.concatenate([found[:, 1], long[:, 2], long[:, 3]])
+    length, ends = np.log2(size), np.log2([size.min(), size.max()])
+    middle = np.polyfit(length, ratio, 3)
+    away = ratio - np.polyval(middle, length)
+    spread = np.polyfit(length, np.abs(away), 2)
+    low, high = np.quantile(away / np.maximum(np.polyval(spread, length), LEAST_SPREAD), [1 - HELD, HELD])
+    before = max(ends[0], ends[1] - 2)
+    rise = np.polyval(middle, ends[1]) - np.polyval(middle, before)
+    return replace(
+        bands,
+        middle=tuple(middle.tolist()),
+        spread=tuple(spread.tolist()),
+        low=float(-low * ROOM),
+        high=float(high * ROOM),
+        shortest=int(size.min()),
+        longest=int(size.max()),
+        rise=float(max(0.0, rise / max(1.0, ends[1] - before))),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm import classifier, multi_index, neighbours, parity_join
 from tripwise.llm.bpe import coder
-from tripwise.llm.compression import quality_rules
+from tripwise.llm.compression import fit_bands, quality_rules
 from tripwise.llm.examples import id_remainder, labelled_examples
 from tripwise.llm.licences import known_licences, scan_licences
 from tripwise.llm.mixing import copies, source_targets
@@ -31,6 +31,7 @@ SOURCE_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5
 MOST_COPIES = 2
 TOXIC_FROM = 0.3
+BAND_EXAMPLES = 20_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -47,8 +48,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compression_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and verdict of the compression bands for every document."""
-    return quality_rules(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "rules.*")
+    """Counts and verdict of the compression bands for every document, limits learned from the labels outside the held-out third."""
+    documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    bands = fit_bands(labelled_examples(documents, labels.where(id_remainder(3) != 1), "quality", BAND_EXAMPLES))
+    return quality_rules(documents.select("doc_id", "text"), bands).select("doc_id", "rules.*")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
