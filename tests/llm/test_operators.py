@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
+import base64
 import os
 import random
 
@@ -91,6 +92,18 @@ def test_bands_follow_the_length_of_clean_texts(spark):
     assert not any(r.kept for r in held if r.label == 0)
 
 
+def test_a_bad_stretch_is_found_anywhere(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(2000)]
+    examples = spark.createDataFrame([(_prose(rng, words, int(2 ** rng.uniform(8, 17))), 1) for _ in range(400)], "text string, label int")
+    clean = _prose(rng, words, 20 * 4096)
+    junk = base64.b64encode(rng.randbytes(3000)).decode()  # made up for the test
+    rows = spark.createDataFrame(enumerate([clean, junk + clean, clean + junk]), "doc_id long, text string")
+    found = quality_rules(rows, fit_bands(examples)).orderBy("doc_id").select("rules.*").collect()
+    assert [r.kept for r in found] == [True, False, False]
+    assert found[2].least_chunk < 1.5
+
+
 def test_shards_are_balanced_and_gapless(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 8).alias("size"), F.lit(1).alias("slot"))
     found = ring.assign_shards(rows, 7).groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.countDistinct("slot").alias("d"), F.max("slot").alias("m")).collect()

@@ -2,9 +2,10 @@
 
 Repetitive text compresses far better than prose of its length, encoded or random
 text far worse. A text's zstandard ratio is held against limits for its length,
-learned from clean texts, once for the whole text and once for each chunk of a fixed size, so that a long
-document cannot hide a bad stretch. Base counts of words, symbols, repeated lines
-and repeated phrases come from the same pass.
+learned from clean texts: once for the whole text and once for each chunk of a fixed
+size, so that a long document cannot hide a bad stretch. The last chunk ends with the
+text and overlaps the one before. Base counts of words, symbols, repeated lines and
+repeated phrases come from the same pass.
 """
 
 from __future__ import annotations
@@ -115,10 +116,9 @@ def measure(texts: pa.Array, bands: Bands) -> pa.StructArray:
         data = text.encode()
         ratio = len(data) / len(pack(data)) if data else 1.0
         kept = not base_failed and bool(lows[i] <= ratio <= highs[i])
-        chunks = [
-            bands.chunk_bytes / len(pack(data[at : at + bands.chunk_bytes]))
-            for at in range(0, len(data) - bands.chunk_bytes + 1, bands.chunk_bytes)
-        ]
+        last = len(data) - bands.chunk_bytes
+        starts = [*range(0, last, bands.chunk_bytes), last] if last >= 0 else []
+        chunks = [bands.chunk_bytes / len(pack(data[at : at + bands.chunk_bytes])) for at in starts]
         kept = kept and all(chunk_low <= part <= chunk_high for part in chunks)
         rows.append(
             (
@@ -146,7 +146,7 @@ def quality_rules(documents: DataFrame, bands: Bands = Bands(), name: str = "rul
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines equal to
     an earlier one), n_repeat_words (words in runs of five found at least twice),
     base_failed (under 10 words, or over 20 % repeated words), ratio, least_chunk and
-    most_chunk (lowest and highest ratio of a full chunk, NULL for shorter texts) and
+    most_chunk (lowest and highest ratio of a chunk, NULL for texts shorter than one) and
     kept. A NULL text counts as empty and fails. A column that already has the name is
     replaced; all other columns pass through, and repeated rows are judged alike.
     """
