@@ -140,6 +140,18 @@ def test_licences_match_whole_texts_and_lines(spark):
     assert found[0][0] == "MIT" and found[1] == (None, ["MIT"]) and found[2:] == [(None, [])] * 3
 
 
+def test_whole_licences_are_found_under_usual_headings(spark):
+    known = licences.known_licences(spark)
+    names = {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "MIT", "ISC", "0BSD"}
+    longest = {r.licence: r.text for r in known.orderBy(F.length("text")).collect()}
+    assert names <= set(longest)
+    body = "Copyright (c) 2020 A. Person\n\nPermission is hereby granted" + longest["MIT"].split("Permission is hereby granted")[1]
+    texts = [(name, longest[name]) for name in sorted(names)] + [("MIT", head + body) for head in ("", "The MIT License (MIT)\n\n", "MIT License\n")]
+    texts.append(("Apache-2.0", longest["Apache-2.0"].split("APPENDIX")[0].replace("http:", "https:")))
+    rows = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(texts)], "doc_id long, expected string, text string")
+    assert licences.scan_licences(rows, known).where("not licence <=> expected").count() == 0
+
+
 def _labelled(spark, marks):
     """Made-up prose; label 1 adds one of a few marks, some of them only as a stem."""
     rng = random.Random(2)

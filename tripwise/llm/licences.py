@@ -21,6 +21,7 @@ SPELLINGS = {
     "analogue": "analog",
     "favour": "favor",
     "fulfil": "fulfill",
+    "https": "http",
     "judgement": "judgment",
     "organisation": "organization",
     "recognise": "recognize",
@@ -30,6 +31,18 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
+#: Titles that short licences are headed with; their texts come without one.
+HEADINGS = {
+    "0BSD": ("Zero-Clause BSD", "Zero-Clause BSD License", "BSD Zero Clause License", "BSD Zero Clause License (0BSD)", "Zero-Clause BSD (0BSD)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "BSD 2-Clause \"Simplified\" License", "Simplified BSD License", "BSD License", "The BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License", "New BSD License", "Modified BSD License", "BSD License", "The BSD License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"),
+    "MIT": ("MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "MIT"),
+}
+
+#: What follows this line in a licence tells how to apply it, and is often left out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(text: Column) -> Column:
     """The words of a text with single spaces, its line breaks kept, copyright lines empty."""
@@ -51,9 +64,21 @@ def digest(words: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """licence and text of the licences and notices that come with the library."""
-    folder = resources.files(__package__) / "known_licences"
-    rows = [(f.name.split("~")[0].removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name)]
+    """licence and text of the licences and notices that come with the library, in their usual forms.
+
+    Short licences come without a title and with each usual one, long ones with and
+    without the part on how to apply them.
+    """
+    folder, rows = resources.files(__package__) / "known_licences", []
+    for file in sorted(folder.iterdir(), key=lambda f: f.name):
+        name, _, kind = file.name.removesuffix(".txt").partition("~")
+        text = file.read_text("utf-8")
+        rows.append((name, text))
+        if TERMS_END in text:
+            terms = text.split(TERMS_END)[0]
+            rows += [(name, terms), (name, terms + TERMS_END)]
+        if kind not in ("notice", "header"):
+            rows += [(name, f"{heading}\n\n{text}") for heading in HEADINGS.get(name, ())]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
