@@ -3,6 +3,8 @@
 import base64
 import os
 import random
+import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +154,29 @@ def test_whole_licences_are_found_under_usual_headings(spark):
     assert licences.scan_licences(rows, known).where("not licence <=> expected").count() == 0
 
 
+def _wrapped(text, width):
+    """The text with its paragraphs wrapped anew, but for those that state a copyright."""
+    parts = re.split(r"\n[ \t]*\n", text)
+    stated = re.compile(r"copyright\s*(\(c\)|\[|<)", re.I)
+    return "\n\n".join(p if stated.search(p) else textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False) for p in parts)
+
+
+def test_licences_are_found_however_they_are_wrapped(spark):
+    known = licences.known_licences(spark)
+    whole = [(r.licence, r.text) for r in known.where("length(text) > 300").collect()]
+    texts = [(name, _wrapped(text, width)) for name, text in whole for width in (48, 60, 72, 79, 100)]
+    texts += [(name, _wrapped(text.upper(), 70)) for name, text in whole if name in ("MIT", "ISC", "BSD-3-Clause")]
+    rows = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(texts)], "doc_id long, expected string, text string")
+    assert licences.scan_licences(rows, known).where("not licence <=> expected").count() == 0
+
+
+def test_only_copyright_statements_are_left_out(spark):
+    stated = ["Copyright (c) 2020 A. Person", " * COPYRIGHT 1999-2001 some body", "Copyright The Example Authors", "Copyright: [yyyy] [name]", "© Example", "(C) 2020 Example", "Copyright by Jane Example", "All rights reserved."]
+    wording = ["copyright notice and this permission notice appear in all copies.", "COPYRIGHT HOLDERS BE LIABLE", "Copyright Holder, and derivatives", "(c) You must retain", "copyright", "copyrighted by others"]
+    rows = spark.createDataFrame([(text, text in stated) for text in stated + wording], "text string, stated boolean")
+    assert rows.where((F.trim(licences.canonical(F.col("text"))) == "") != F.col("stated")).collect() == []
+
+
 def _labelled(spark, marks):
     """Made-up prose; label 1 adds one of a few marks, some of them only as a stem."""
     rng = random.Random(2)

@@ -43,11 +43,21 @@ HEADINGS = {
 #: What follows this line in a licence tells how to apply it, and is often left out.
 TERMS_END = "END OF TERMS AND CONDITIONS"
 
+#: Words that follow "copyright" in the wording of licences, where it doesn't start a statement.
+WORDING = "also|and|are|disclaimers?|doctrines|holders?|if|interests?|in|is|laws?|licen[cs]es?|like|lines?|notices?|of|on|or|owners?|ownership|patent|permission|resulting|statements?|those|to|treaty"
+
+#: A line that states a copyright: the word with a sign, a year, a placeholder or a holder's name after it, or a sign with a year. Also the reservation of rights under it.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©]*(?:"
+    r"(?i:copyright)[ \t:,]*(?:(?i:\(c\)|©|(?:by[ \t]+)?(?:\d{4}|yyyy|[<\[{]))|(?<=[ \t:,])(?:(?i:by)[ \t]+)?(?!(?i:" + WORDING + r")\b|THE\b)\p{Lu})[^\n]*"
+    r"|(?:\((?i:c)\)[ \t]*(?:\d{4}|[<\[{]|(?i:copyright))|©)[^\n]*"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}\n]*)$"
+)
+
 
 def canonical(text: Column) -> Column:
     """The words of a text with single spaces, its line breaks kept, copyright lines empty."""
-    found = F.lower(text)
-    found = F.regexp_replace(found, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    found = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     found = F.regexp_replace(found, r"[^\p{L}\p{N}\n]+", " ")
     words = "|".join(sorted(SPELLINGS))
     if_any = F.regexp_replace
