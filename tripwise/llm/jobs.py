@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tripwise.llm import classifier, multi_index, neighbours, parity_join
 from tripwise.llm.bpe import coder
 from tripwise.llm.compression import fit_bands, quality_rules
+from tripwise.llm.divergence import source_divergence
 from tripwise.llm.examples import id_remainder, labelled_examples
 from tripwise.llm.licences import known_licences, scan_licences
+from tripwise.llm.manifest import folded, merkle_manifest, proof_digest, record_digest
 from tripwise.llm.mixing import copies, source_targets
 from tripwise.llm.ring import assign_shards
 from tripwise.llm.token_store import read_documents, read_shards, write_shards
@@ -127,3 +129,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = neighbours.build_index(labelled_examples(documents, labels.where(id_remainder(4) != 2), "toxic", search.examples), search)
     scored = neighbours.score(documents.select("doc_id", "text"), index).select("doc_id", "toxicity.*")
     return scored.select("doc_id", (id_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest and proof of every document, and whether it verifies after a fifth of the documents were lower-cased.
+
+    The altered documents must fail, unless lower-casing left their text as it was.
+    """
+    plain, capitals = F.col("text"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    known = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    documents = read_table(spark, tables_dir, "documents").select(*known, plain)
+    altered = F.when(id_remainder(5) == 0, record_digest(*known, F.translate(plain, capitals, capitals.lower())))
+    leaves = documents.select("doc_id", "source", record_digest(*known, plain).alias("leaf"), altered.alias("altered"))
+    proven, proof = merkle_manifest(leaves), F.col("proof")
+    checked = proven.select("doc_id", "leaf", "proof.subroot", "proof.root", proof_digest(proof).alias("proof_sha256"), folded(F.coalesce("altered", "leaf"), proof).alias("folded_root"))
+    return checked.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
