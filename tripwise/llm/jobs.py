@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import classifier, multi_index, neighbours, parity_join
+from tripwise.llm import classifier, language_model, multi_index, neighbours, parity_join
 from tripwise.llm.bpe import coder
 from tripwise.llm.compression import fit_bands, quality_rules
 from tripwise.llm.divergence import source_divergence
@@ -149,3 +149,11 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the words that mark each."""
     return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of those outside the held-out seventh."""
+    documents, held_out = read_table(spark, tables_dir, "documents"), F.coalesce(id_remainder(7) == 2, F.lit(False))
+    model = language_model.train(documents.where(~held_out))
+    scored = language_model.score(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -61,6 +61,28 @@ def split_words(texts: pa.Array, lower: bool = False) -> WordBatch:
     return WordBatch(batch.codes[kept], before[batch.starts], batch.distinct)
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit hashes so that every bit depends on the high ones."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, without making Python strings: its bytes' random numbers, weighted by place and added."""
+    _, offsets, data = words.buffers()
+    at = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(words.type) else np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    sizes = np.diff(at)
+    if data is None or not sizes.any():
+        return np.zeros(len(words), np.uint64)
+    weights = np.multiply.accumulate(np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64))
+    numbers = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
+    values = numbers[np.frombuffer(data, np.uint8)[at[0] : at[-1]]]
+    values *= weights[np.arange(len(values)) - np.repeat(at[:-1] - at[0], sizes)]
+    filled, found = np.flatnonzero(sizes), np.zeros(len(words), np.uint64)
+    found[filled] = mixed(np.add.reduceat(values, at[filled] - at[0]))
+    return found
+
+
 class Remembered(dict):
     """Values by word, computed for many words at a time and kept for the first ``limit`` of them."""
 
