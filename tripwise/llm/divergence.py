@@ -30,8 +30,8 @@ LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 TOP_TERMS = 50
 UNIT = 1_000_000_000
-#: Corrections a task holds before it adds them up and hands them on.
-HELD = 1 << 20
+#: Nodes of the tree that a task works on at once.
+HELD = 1 << 18
 
 #: The same result for small tables, in DuckDB's dialect, over a view named documents.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -100,63 +100,52 @@ def _share(n: Column | str, words: str, terms: str) -> Column:
     return 1 + F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * wide(f"{n} + {SMOOTHING}"), total)
 
 
-def _joint_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walks the frequent-pattern tree of sorted paths and sums the corrections of each pair of sources in it.
+def tree_corrections(source: np.ndarray, share: np.ndarray, least: np.ndarray, depths: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of sources and the sum of their corrections over a frequent-pattern tree.
 
-    Only the path to the current term is held. A node is left when a term branches off
-    above it, and by then knows how many terms passed through it.
+    The tree is given by its paths in sorted order, one per row of the three matrices, with
+    ``depths`` nodes each and for ``terms`` terms. A node begins at the row where its path
+    branches off, and its terms are those of all rows until the next branch at its depth.
     """
-    known: dict[str, int] = {}
-    path: list[tuple[str, int, int]] = []
-    numbers, copies, held, lang = np.zeros((3, 16), np.int64), [], [], None
-
-    def leave(depth: int) -> None:
-        while len(path) > depth:
-            path.pop()
-            terms, at = copies.pop(), len(path)
-            source, share, least = numbers[:, at]
-            others, shares, leasts = numbers[:, :at]
-            both = np.abs(shares - share) - np.abs(leasts - share) - np.abs(shares - least) + np.abs(leasts - least)
-            held.append(np.stack([np.full(at, source), others, terms * both]))
-            if at:
-                copies[-1] += terms
-
-    def summed() -> pa.RecordBatch:
-        a, b, value = np.concatenate([np.zeros((3, 0), np.int64), *held], axis=1)
-        held.clear()
-        pairs, pair = np.unique(a * len(known) + b, return_inverse=True)
-        total = np.zeros(len(pairs), np.int64)
-        np.add.at(total, pair, value)
-        names = pa.array(list(known), pa.string())
-        ends = [names.take(pa.array(x)) for x in np.divmod(pairs, max(1, len(known)))]
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(pairs), pa.string()), *ends, pa.array(total)], ["lang", "source", "item", "value"])
+    equal = (source[1:] == source[:-1]) & (share[1:] == share[:-1]) & (np.arange(source.shape[1]) < np.minimum(depths[1:], depths[:-1])[:, None])
+    branch = np.concatenate([[0], np.where(equal.all(1), source.shape[1], np.argmin(equal, axis=1))])
+    found = [np.zeros((3, 0), np.int64)]
+    for depth in range(1, source.shape[1]):
+        starts = np.flatnonzero(branch <= depth)
+        passing, nodes = np.add.reduceat(terms, starts), starts[depths[starts] > depth]
+        passing = passing[depths[starts] > depth][:, None]
+        own, own_least = share[nodes, depth, None], least[nodes, depth, None]
+        others, other_least = share[nodes, :depth], least[nodes, :depth]
+        both = np.abs(others - own) - np.abs(other_least - own) - np.abs(others - own_least) + np.abs(other_least - own_least)
+        found.append(np.stack([np.repeat(source[nodes, depth], depth), source[nodes, :depth].ravel(), (passing * both).ravel()]))
+    first, second, value = np.concatenate(found, axis=1)
+    size = int(source.max()) + 1
+    pairs, pair = np.unique(first * size + second, return_inverse=True)
+    total = np.zeros(len(pairs), np.int64)
+    np.add.at(total, pair, value)
+    return pairs // size, pairs % size, total
+
 
+def _joint_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Corrections for the terms that both of two sources have, from sorted paths, a bounded number of nodes at a time."""
     for batch in batches:
-        items = batch.column("path")
-        fields = [items.flatten().field(i).to_pylist() for i in range(3)]
-        nodes, ends = list(zip(*fields)), np.cumsum(pc.list_value_length(items).to_numpy())
-        for language, end, size, terms in zip(batch.column("lang").to_pylist(), ends, np.diff(ends, prepend=0), batch.column("terms").to_pylist()):
-            row, same = nodes[end - size : end], 0
-            if language != lang:
-                leave(0)
-                if held:
-                    yield summed()
-                lang = language
-            while same < min(len(path), len(row)) and path[same] == row[same]:
-                same += 1
-            leave(same)
-            if len(row) > numbers.shape[1]:
-                numbers = np.concatenate([numbers, np.zeros((3, len(row)), np.int64)], axis=1)
-            for source, share, least in row[same:]:
-                numbers[:, len(path)] = known.setdefault(source, len(known)), share, least
-                path.append((source, share, least))
-                copies.append(0)
-            copies[-1] += terms
-            if sum(map(np.size, held[-1:])) and len(held) * held[-1].shape[1] > HELD:
-                yield summed()
-    leave(0)
-    if held:
-        yield summed()
+        depths, terms = pc.list_value_length(batch.column("path")).to_numpy().astype(np.int64), batch.column("terms").to_numpy()
+        items, starts = batch.column("path").flatten(), np.concatenate([[0], np.cumsum(depths)])
+        names = pc.dictionary_encode(items.field(0))
+        fields = [names.indices.to_numpy().astype(np.int64), items.field(1).to_numpy(), items.field(2).to_numpy()]
+        langs = pc.dictionary_encode(batch.column("lang"))
+        lang, at = langs.indices.to_numpy(), 0
+        while at < len(batch):
+            stop = max(at + 1, min(at + HELD // int(depths[at:].max()), int(np.searchsorted(lang[at:] != lang[at], True)) + at))
+            rows, part = depths[at:stop], slice(starts[at], starts[stop])
+            filled = np.arange(rows.max()) < rows[:, None]
+            matrices = [np.zeros(filled.shape, np.int64) for _ in fields]
+            for matrix, values in zip(matrices, fields):
+                matrix[filled] = values[part]
+            *pairs, total = tree_corrections(*matrices, rows, terms[at:stop])
+            ends = [names.dictionary.take(pa.array(x)) for x in pairs]
+            yield pa.RecordBatch.from_arrays([pa.array([langs.dictionary[int(lang[at])].as_py()] * len(total), pa.string()), *ends, pa.array(total)], ["lang", "source", "item", "value"])
+            at = stop
 
 
 def _pair_values(cells: DataFrame, groups: DataFrame) -> DataFrame:

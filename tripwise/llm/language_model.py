@@ -33,7 +33,7 @@ PROBES = 4
 #: Levels put into one segment: two fifths of its bits are then set.
 SEGMENT_LEVELS = 8_400
 #: Words that make up at least one in so many tokens are broadcast with their exact counts; there can't be more of them.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 20
 #: A word seen n times is followed by about n ** SPREAD different ones. That many times, and twice, its successor is taken to be any word.
 SPREAD = 0.9
 
@@ -75,6 +75,7 @@ class FilterPart:
         """The highest level of each entry, 0 for one that isn't in these pages."""
         page = _scaled(grams, 1, self.pages) - self.first
         left = np.flatnonzero((page >= 0) & (page < len(self.starts) - 1))
+        left = left[np.diff(self.starts)[page[left]] > 0]
         page, found = page[left], np.zeros(len(grams), np.uint8)
         segment = (self.starts[page] + _scaled(grams[left], 2, np.diff(self.starts)[page])) << SEGMENT_BITS
         for level in range(1, 64):
