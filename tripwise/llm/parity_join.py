@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.llm.words import slices, split_words
+from tripwise.llm.words import mixed, slices, split_words, word_hashes
 from tripwise.operators.components import connected_components
 from tripwise.session import new_work_dir
 
@@ -27,6 +27,7 @@ WINDOW = 5
 #: Sizes from BAND ** k up to the next power share their segments.
 BAND = 3
 SAMPLE = 4_000
+MOST_COMMON = 1 << 17
 #: Texts each text is compared with first, of those that share most segments with it.
 HUBS = 24
 SKETCH_BITS = 1024
@@ -39,27 +40,21 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SCHEMA = "doc_id bigint, size bigint, same binary, sketch binary, brief binary, tokens array<bigint>, failed boolean"
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
-
-
 def shingles(texts: pa.Array) -> list[np.ndarray]:
     """Each text's distinct five-word shingles as sorted 64-bit hashes; a shorter text is one shingle."""
     words = split_words(texts, lower=True)
-    digest = xxhash.xxh3_64_intdigest
-    known = np.fromiter(map(digest, words.distinct.to_pylist()), np.uint64, len(words.distinct))
+    known = word_hashes(words.distinct)
     each = known[words.codes] if len(known) else np.zeros(0, np.uint64)
     runs = np.zeros(max(0, len(each) - WINDOW + 1), np.uint64)
     for i in range(WINDOW):
         runs = runs * MIX + each[i : i + len(runs)]
-    runs, found = _mixed(runs), []
+    runs, found = mixed(runs), []
     for a, b in zip(words.starts, words.starts[1:]):
         if b - a >= WINDOW:
             own = np.sort(runs[a : b - WINDOW + 1])
             found.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
         else:
-            found.append(np.array([digest(each[a:b].tobytes(), seed=1)] if b > a else [], np.uint64))
+            found.append(np.array([xxhash.xxh3_64_intdigest(each[a:b].tobytes(), seed=1)] if b > a else [], np.uint64))
     return found
 
 
@@ -88,7 +83,7 @@ def choose_tokens(own: np.ndarray, common: np.ndarray, doubled: int) -> tuple[np
         place = ((own >> np.uint64(32)) * np.uint64(segments(least, doubled))) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         failed |= len(first) < wanted
-        token = _mixed(np.bitwise_xor.reduceat(own, first) + _mixed(place[first] * MIX + np.uint64(k * 64 + doubled)))
+        token = mixed(np.bitwise_xor.reduceat(own, first) + mixed(place[first] * MIX + np.uint64(k * 64 + doubled)))
         found.append(token[np.lexsort((token, np.logical_or.reduceat(spread, first)))[:wanted]])
     return np.concatenate(found), failed
 
@@ -117,7 +112,7 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _common_shingles(documents: DataFrame) -> np.ndarray:
-    """Shingles in at least three texts of a small sample. They only order the segments, so any sample is right."""
+    """The shingles found most often in a small sample. They only order the segments, so any sample is right."""
     total = documents.count()
     share = int((1 << 20) * min(1.0, SAMPLE / max(1, total)))
 
@@ -129,6 +124,7 @@ def _common_shingles(documents: DataFrame) -> np.ndarray:
 
     sample = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share).select("text")
     counts = sample.mapInArrow(each, "shingle bigint").groupBy("shingle").count().where("count >= 3")
+    counts = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
     return np.sort(np.array([r.shingle for r in counts.select("shingle").collect()], np.int64).view(np.uint64))
 
 
@@ -226,14 +222,11 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
 
 
 def _compare(part: pa.Table) -> pa.Table:
-    """Pairs of one segment that are in different groups and that sizes and sketches allow.
-
-    A pair that shares several segments is given by the first of them only.
-    """
+    """Pairs of one segment that are in different groups and that sizes and sketches allow."""
     part = part.combine_chunks()
-    token, walks = part["token"][0].as_py(), part["walks"].to_numpy()
+    walks = part["walks"].to_numpy()
     ids, groups, sizes = (part[c].to_numpy() for c in ("doc_id", "part", "size"))
-    sketches, tokens = np.frombuffer(b"".join(part["brief"].to_pylist()), np.uint64).reshape(len(part), -1), part["tokens"]
+    sketches = np.frombuffer(b"".join(part["brief"].to_pylist()), np.uint64).reshape(len(part), -1)
     a, b, found = np.flatnonzero(walks), np.flatnonzero(~walks), []
     minor = part["minor"].to_numpy()
     for at in range(0, len(a), 64):
@@ -244,8 +237,6 @@ def _compare(part: pa.Table) -> pa.Table:
         i, j = np.nonzero(may)
         near = 9 * np.bitwise_count(sketches[x[i]] ^ sketches[b[j]]).sum(1, dtype=np.int64) <= both[i, j]
         found += [(x[p], b[q]) for p, q in zip(i[near], j[near])]
-    held = {row: set(tokens[int(row)].as_py()) for row in {row for pair in found for row in pair}}
-    found = [(p, q) for p, q in found if min(held[p] & held[q]) == token]
     ends = np.array([(ids[p], ids[q]) for p, q in found], np.int64).reshape(-1, 2)
     return pa.table({"a": ends.min(1) if len(ends) else ends[:, 0], "b": ends.max(1) if len(ends) else ends[:, 1]})
 
@@ -262,8 +253,7 @@ def _remaining_pairs(crowded: DataFrame, nodes: DataFrame, found: DataFrame) ->
     count_blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     parts = parts.select("token", F.col("main.part").alias("main"), count_blocks(F.col("n")).alias("nr"), count_blocks(F.col("n") - F.col("main.count")).alias("nw"))
     rows = rows.join(parts, "token").withColumn("minor", F.col("part") != F.col("main"))
-    tokens = crowded.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))  # a bounded share of the text's own shingles
-    rows = rows.join(nodes.select("doc_id", "size", "brief"), "doc_id").join(tokens, "doc_id")
+    rows = rows.join(nodes.select("doc_id", "size", "brief"), "doc_id")
     block = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(5)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     residents = rows.withColumn("walks", F.lit(False)).withColumn("r", block("nr")).withColumn("w", every("nw"))
@@ -296,7 +286,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = offered.drop("tokens", "failed")
     first = nodes.where("size > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
     tokens = offered.select("doc_id", F.explode("tokens").alias("token"))
-    shared = tokens.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")
+    shared = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), "token")
     # texts with equal sets were offered by several tasks: from here on the first stands for all
     shared = shared.join(nodes.select("doc_id", "same"), "doc_id").join(first, "same")
     shared = shared.groupBy("token", F.col("first").alias("doc_id")).agg(F.max("n").alias("n")).checkpoint()

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, so memory doesn't follow the batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass
