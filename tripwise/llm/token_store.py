@@ -9,8 +9,7 @@ any file system that Spark reaches will do and a lost task is simply run again.
 from __future__ import annotations
 
 import os
-import re
-import struct
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,21 +23,44 @@ from tokenizers import Tokenizer
 
 from tripwise.llm.bpe import byte_alphabet
 from tripwise.llm.wavelet import WaveletMatrix
-from tripwise.llm.words import Remembered, dictionary, ragged_take, slices
+from tripwise.llm.words import Remembered, ragged_take, slices
 
 SHARD_SCHEMA = "part int, first_doc bigint, n_docs bigint, n_tokens bigint, body binary"
 #: A shard is closed at the first slice of texts that takes it to this many tokens.
 SHARD_TOKENS = 4_000_000
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-RUNS = re.compile(f"[{WHITE}]+[^{WHITE}]*|[^{WHITE}]+")
+#: Larger slices of text repeat more of their words, each of which is encoded once.
+SLICE_BYTES = 8 << 20
+#: The white space outside ASCII that the tokenizer knows, as UTF-8.
+WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+SPACES, LETTERS, STOPS = (np.isin(np.arange(256), list(b)) for b in (b"\t\n\v\f\r ", bytes([*range(65, 91), *range(97, 123)]), b".,;:!?"))
 
 
-class ByteLevelCoder:
-    """Encodes with a byte-level tokenizer file, each distinct stretch of text once.
+def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where a token must begin, and the first stretch of each text.
 
-    Tokens of such a file hold white space only at their start. A text can thus be
-    cut wherever white space follows something else.
+    That is where white space follows something else, and at punctuation after a letter.
     """
+    _, offsets, data = texts.buffers()
+    at = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    held, at = np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], at - at[0]
+    opens = SPACES[held]
+    closes = opens.copy()
+    for lead in {s[:-1] for s in WIDE_SPACES}:
+        found = np.flatnonzero(held[: len(held) - len(lead)] == lead[0])
+        for i, byte in enumerate(lead[1:], 1):
+            found = found[held[found + i] == byte]
+        found = found[np.isin(held[found + len(lead)], [s[-1] for s in WIDE_SPACES if s[:-1] == lead])]
+        opens[found] = closes[found + len(lead)] = True
+    begins = np.zeros(len(held) + 1, bool)
+    begins[1:-1] = opens[1:] & ~closes[:-1] | LETTERS[held[:-1]] & STOPS[held[1:]]
+    begins[at] = True
+    starts = np.flatnonzero(begins[:-1])
+    cuts = np.concatenate([starts, [len(held)]]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(held)), np.searchsorted(starts, at)
+
+
+class ByteLevelCoder:
+    """Encodes with a byte-level tokenizer file, each distinct stretch of text once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,52 +68,26 @@ class ByteLevelCoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.bits = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
-        self.merge, self.shown = self.tokenizer.model.tokenize, dict(enumerate(byte_alphabet()))
-        self.pieces = Remembered(self._encode, 500_000)
-        self.known = Remembered(self._encode_stretches, 500_000)
-
-    def _encode_stretches(self, parts: list[str]) -> list[bytes]:
-        """Ids of stretches; the punctuation after a word is a token boundary, so the word is encoded once without it."""
-        bare = [part.rstrip(".,;:!?") for part in parts]
-        words = [word if word and word[-1].isalpha() else part for word, part in zip(bare, parts)]
-        tails = [part[len(word) :] for word, part in zip(words, parts)]
-        return [a + b for a, b in zip(self.pieces.of(words), self.pieces.of(tails))]
+        self.merges, self.shown = Tokenizer(self.tokenizer.model), dict(enumerate(byte_alphabet()))
+        self.known = Remembered(self._encode, 500_000)
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        """Ids of strings; one that is a space and letters is a single unit for the merges, so it skips the rest."""
-        found = [None] * len(parts)
-        other = []
-        for i, part in enumerate(parts):
-            if part[1:].isalpha() and part[0] == " ":
-                ids = [t.id for t in self.merge(part.encode().decode("latin-1").translate(self.shown))]
-                found[i] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                other.append(i)
-        coded = self.tokenizer.encode_batch_fast([parts[i] for i in other], add_special_tokens=False)
-        for i, ids in zip(other, (x.ids for x in coded)):
-            found[i] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
-
-    def _parts(self, texts: pa.Array) -> pa.Array:
-        """Each text as a list of stretches; a space before a word starts one."""
-        runs = pc.match_substring_regex(texts, r"[\s\x0b\x85\p{Z}]{2}|\x00")
-        if not pc.any(runs).as_py():
-            return pc.split_pattern(pc.replace_substring(texts, " ", "\x00 "), "\x00")
-        slow = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
-        rest = np.setdiff1d(np.arange(len(texts)), slow)
-        found = pa.array([RUNS.findall(t) for t in texts.take(pa.array(slow)).to_pylist()], pa.list_(pa.string()))
-        if len(rest):
-            found = pa.concat_arrays([found, self._parts(texts.take(pa.array(rest)))])
-        return found.take(pa.array(np.argsort(np.concatenate([slow, rest]), kind="stable")))
+        """Ids of strings; a space and letters are one unit for the merges, so such strings skip all other steps."""
+        words = [part[0] == " " and part[1:].isalpha() for part in parts]
+        shown = [self.shown[32] + part[1:] if part.isascii() else part.encode().decode("latin-1").translate(self.shown) for part, word in zip(parts, words) if word]
+        coded = iter(self.merges.encode_batch_fast(shown, add_special_tokens=False))
+        other = iter(self.tokenizer.encode_batch_fast([part for part, word in zip(parts, words) if not word], add_special_tokens=False))
+        return [array("I", next(coded if word else other).ids).tobytes() for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a batch of texts, and where each text's ids start; a NULL text counts as empty."""
-        parts = dictionary(self._parts(pc.fill_null(texts, "")))
-        coded = self.known.of(parts.distinct.to_pylist())
+        parts, starts = stretches(pc.fill_null(texts, ""))
+        parts = pc.dictionary_encode(parts)
+        coded = self.known.of(parts.dictionary.to_pylist())
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        flat = np.frombuffer(b"".join(coded), "<u4")
-        ids, at = ragged_take(flat, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), parts.codes)
-        return ids, at[parts.starts]
+        flat = np.frombuffer(b"".join(coded), np.uint32)
+        ids, at = ragged_take(flat, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), parts.indices.to_numpy().astype(np.int64))
+        return ids, at[starts]
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +104,8 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Encode ``text`` of all documents in ``doc_id`` order into shard files under a new folder.
 
     Every document ends with ``end_id``. NULL and empty texts have only that; an
-    empty table gives a folder without shards. Other columns are ignored. Documents
+    empty table gives a folder without shards. Rows without an id have no place in the order
+    and are left out; rows that share an id are all written. Other columns are ignored. Documents
     aren't split, so one text beyond ``shard_tokens`` makes a larger shard.
     """
 
@@ -126,7 +123,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 ids, starts = _with_end(*tool.encode(texts), end_id)
                 docs = batch.column("doc_id").slice(at, len(texts)).to_numpy(zero_copy_only=False)
                 at += len(texts)
@@ -136,7 +133,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
         if held:
             yield closed()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = documents.where("doc_id is not null").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("maxRecordsPerFile", 1).option("compression", "none").parquet(path)
 
 
