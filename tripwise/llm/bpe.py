@@ -59,8 +59,8 @@ class BoundaryBpe:
         for token, i in [*model["vocab"].items(), *self.special.items()]:
             strings[i] = token
         self.strings = pa.array(strings, pa.large_string())
-        self.piece_ids = Remembered(self._encode_pieces, 600_000)
-        self.word_ids = Remembered(self._encode_words, 400_000)
+        self.piece_ids = Remembered(self._encode_pieces, 200_000)
+        self.word_ids = Remembered(self._encode_words, 150_000)
 
     def _neighbours(self, vocab: dict[str, int]) -> tuple[set, set]:
         """Byte pairs inside tokens: those before a word's last byte, and those that end a word."""

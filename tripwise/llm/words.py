@@ -40,6 +40,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(at, stop - at)
         at = stop
+    pa.default_memory_pool().release_unused()
 
 
 def dictionary(lists: pa.Array) -> WordBatch:
@@ -86,7 +87,7 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 class Remembered(dict):
     """Values by word, computed for many words at a time and kept for the first ``limit`` of them."""
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 150_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
