@@ -133,3 +133,21 @@ def test_long_quoted_field_with_commas_and_quotes(spark):
     text = 'x, "" y ' * 3000
     row = parse_one(spark, with_field(5, '"' + text + '"'))
     assert row.reason is None and row.start_station_description == text.replace('""', '"')
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 1 << 16])
+def test_a_stray_quote_costs_at_most_its_own_record(spark, monkeypatch, chunk):
+    """Made-up names with quotes inside, never closed, or closed early, and one that spans lines; any cut into chunks gives the same."""
+    from tripwise.sources import landing
+
+    monkeypatch.setattr(landing, "CHUNK_LINES", chunk)
+    names = ['Bar 5" pipe', "plain", '"two\nlines, ""quoted"""', '"never closed', "next", '"', "after", '"closed" early', '"last"']
+    parsed = parse_landing(lines_frame(spark, [with_field(4, n) for n in names])).orderBy("line_no").collect()
+    assert [r.start_station_name for r in parsed] == ['Bar 5" pipe', "plain", 'two\nlines, "quoted"', '"never closed', "next", '"', "after", '"closed" early', "last"]
+    assert all(r.reason is None for r in parsed)
+
+
+def test_a_quoted_empty_number_is_null(spark):
+    row = parse_one(spark, with_field(2, '""'))
+    assert row.reason is None and row.duration is None
+    assert parse_one(spark, with_field(4, '""')).start_station_name == ""

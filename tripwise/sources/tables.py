@@ -68,9 +68,14 @@ def with_partition(df: DataFrame, columns: list[str]) -> DataFrame:
     return rows.hint("rebalance", PARTITION_COLUMN)
 
 
-def append_rows(df: DataFrame, table: str, columns: list[str]) -> None:
-    """Add rows to their month partitions; existing files are left alone."""
-    with_partition(df, columns).write.insertInto(table, overwrite=False)
+def append_rows(df: DataFrame, table: str, columns: list[str], one_file: bool = False) -> None:
+    """Add rows to their month partitions; existing files are left alone.
+
+    With ``one_file`` each partition gets a single new file, so that it has either all its
+    new rows or none whenever the write is cut short. This is for small additions.
+    """
+    rows = df.select(*columns, month_start(F.col("started_at")).alias(PARTITION_COLUMN)).repartition(PARTITION_COLUMN) if one_file else with_partition(df, columns)
+    rows.write.insertInto(table, overwrite=False)
 
 
 @contextlib.contextmanager
