@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_landing import GOOD, HEADER
+from tripwise.operators.facts import trip_facts_from_raw
 from tripwise.plans import loading, refresh
 from tripwise.schemas import RAW_COLUMNS, RAW_SCHEMA
-from tripwise.session import new_database_name, new_work_dir
+from tripwise.session import new_database_name, new_work_dir, read_table
 from tripwise.sources import tables
+from tripwise.sources.landing import read_landing_folder
 
 
 def trip(start, station=9):
@@ -157,7 +159,7 @@ def test_restart_after_interruption_equals_one_run(spark, monkeypatch):
     original = tables.append_rows
     calls = {"n": 0}
 
-    def crash(df, table_, columns):
+    def crash(df, table_, columns, one_file=False):
         calls["n"] += 1
         raise RuntimeError("driver lost")
 
@@ -245,3 +247,155 @@ def test_routine_load_after_a_backfill_in_the_same_folder(spark):
         report = loading.incremental_load(spark, table, lines, work, today="2024-02-10").first()
         assert (report["status"], report["loaded"]) == ("loaded", 1)
     assert [s.month for s, _ in starts(spark, table)] == [1, 2]
+
+
+STRAY_FILES = {
+    "trips/2024/01-000.csv": [record("2024-01-05 08:00:00"), record("2024-02-01 00:05:00", 12), record("2023-12-31 23:59:00", 15)],
+    "trips/2024/02-000.csv": [record("2024-02-06 08:00:00"), record("2024-01-31 23:50:00", 13)],
+}
+STRAY_MONTHS = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+
+
+def test_two_tables_share_a_work_folder(spark):
+    lines = landing_lines(spark, STRAY_FILES)
+    first, work = new_raw(spark, [])
+    second, _ = new_raw(spark, [])
+    for table in (first, second):
+        loading.run_months(spark, table, lines, STRAY_MONTHS, work)
+    assert starts(spark, first) == starts(spark, second) != []
+
+
+def test_a_repeated_backfill_repairs_the_table(spark):
+    lines = landing_lines(spark, STRAY_FILES)
+    table, work = new_raw(spark, [])
+    loading.run_months(spark, table, lines, STRAY_MONTHS, work)
+    tables.drop_month(spark, table, dt.date(2024, 2, 1))
+    loading.run_months(spark, table, lines, STRAY_MONTHS, work)
+    assert (dt.datetime(2024, 2, 6, 8), 9) in starts(spark, table)
+
+
+def test_a_failed_month_loaded_late_ends_as_in_order(spark, monkeypatch):
+    """January fails, February loads; the January trip in February's file survives the later load of January."""
+    lines = landing_lines(spark, STRAY_FILES)
+    expected_table, work = new_raw(spark, [])
+    loading.run_months(spark, expected_table, lines, STRAY_MONTHS, work)
+
+    table, work = new_raw(spark, [])
+    original = tables.replace_month
+
+    def failing(spark_, table_, month, rows, has_rows):
+        if month == STRAY_MONTHS[0]:
+            raise RuntimeError("disk full")
+        original(spark_, table_, month, rows, has_rows)
+
+    monkeypatch.setattr(tables, "replace_month", failing)
+    report = loading.run_months(spark, table, lines, STRAY_MONTHS, work).collect()
+    assert [r["status"] for r in report] == ["failed", "loaded"]
+    monkeypatch.setattr(tables, "replace_month", original)
+    loading.run_months(spark, table, lines, STRAY_MONTHS, work)
+    assert starts(spark, table) == starts(spark, expected_table)
+
+
+def test_a_crash_after_the_append_does_not_repeat_it(spark, monkeypatch):
+    """The run dies once all, or only some, of the records that start elsewhere are written."""
+    lines = landing_lines(spark, STRAY_FILES)
+    old = [trip("2023-12-05 08:00:00"), trip("2024-01-02 08:00:00")]
+    expected_table, work = new_raw(spark, old)
+    loading.run_months(spark, expected_table, lines, STRAY_MONTHS[:1], work)
+    original = tables.append_rows
+    for written in ("true", "started_at < timestamp_ntz'2024-01-01 00:00:00'"):
+        table, work = new_raw(spark, old)
+
+        def crash(df, table_, columns, one_file=False, written=written):
+            original(df.where(written), table_, columns, one_file)
+            raise RuntimeError("driver lost")
+
+        monkeypatch.setattr(tables, "append_rows", crash)
+        report = loading.run_months(spark, table, lines, STRAY_MONTHS[:1], work).first()
+        assert (report["status"], report["deleted"]) == ("failed", 1)
+        monkeypatch.setattr(tables, "append_rows", original)
+        loading.run_months(spark, table, lines, STRAY_MONTHS[:1], work)
+        assert starts(spark, table) == starts(spark, expected_table)
+
+
+def test_repair_reloads_only_incomplete_months(spark):
+    files = STRAY_FILES | {"trips/2024/03-000.csv": [record("2024-03-05 08:00:00")] * 2, "trips/2024/04-000.csv": []}
+    lines = landing_lines(spark, files)
+    table, work = new_raw(spark, [trip("2024-04-02 08:00:00")])
+    loading.run_months(spark, table, landing_lines(spark, files | {"trips/2024/03-000.csv": [record("2024-03-05 08:00:00")]}), [dt.date(2024, m, 1) for m in (1, 2, 3)], work)
+    report = loading.repair_months(spark, table, lines, work, "2024-04-10", "2024-01").collect()
+    assert [(r["month"], r["loaded"]) for r in report] == [(dt.date(2024, 3, 1), 2)]
+    repaired = starts(spark, table)
+    assert repaired.count((dt.datetime(2024, 3, 5, 8), 9)) == 2 and (dt.datetime(2024, 4, 2, 8), 9) in repaired
+    assert loading.repair_months(spark, table, lines, work, "2024-04-10", "2024-01").count() == 0
+    assert starts(spark, table) == repaired
+
+
+def test_folder_of_plain_and_gzipped_files_reads_like_the_line_table(spark, tmp_path, sf0001):
+    """Small read blocks cut the plain files in many places."""
+    import gzip
+
+    lines = read_table(spark, sf0001, "trip_csv_lines").toPandas().sort_values(["file_path", "line_no"])
+    for number, (path, part) in enumerate(lines.groupby("file_path")):
+        target = tmp_path / (path + (".gz" if number % 2 else ""))
+        target.parent.mkdir(parents=True, exist_ok=True)
+        text = "".join(line + "\n" for line in part["line"])
+        (gzip.open if number % 2 else open)(target, "wt", encoding="utf-8", newline="").write(text)
+    (tmp_path / "trips" / "notes.txt").write_text("not a landing file")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_landing_folder(spark, str(tmp_path)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found["file_path"] = found["file_path"].str.extract(r"(trips/.*\.csv)")[0]
+    order = ["file_path", "line_no"]
+    assert found.sort_values(order).values.tolist() == lines[["file_path", "line_no", "line"]].values.tolist()
+
+
+def test_refresh_of_changed_months_equals_a_full_one(spark):
+    lines = landing_lines(spark, STRAY_FILES)
+    old = [trip("2023-11-05 08:00:00"), trip("2023-12-05 08:00:00"), trip("2023-12-31 08:00:00")]
+    results = []
+    for refreshed in (refresh.refresh_changed_months, refresh.monthly_refresh):
+        table, work = new_raw(spark, old)
+        wh = refresh.Warehouse(table.split(".")[0].strip("`"))
+        refresh.upsert_facts(spark, wh.facts, trip_facts_from_raw(tables.read_raw(spark, table), "2024-01-01 00:00:00"))
+        refreshed(spark, wh, lines, work, "2024-01-20", "2024-01-20 00:00:00")
+        results.append({r["started_at"]: r for r in spark.table(wh.facts).drop("start_month").collect()})
+    changed, full = results
+    plain = lambda rows: {k: [v for c, v in r.asDict().items() if c not in ("processed_at", "added_at")] for k, r in rows.items()}
+    assert plain(changed) == plain(full) and len(full) == 6
+    assert {k for k, r in changed.items() if r["added_at"] == dt.datetime(2024, 1, 1)} == {dt.datetime(2023, 11, 5, 8)}
+
+
+def test_withdrawn_trips_move_to_the_archive_and_back(spark):
+    table, _ = new_raw(spark, [])
+    wh = refresh.Warehouse(table.split(".")[0].strip("`"))
+    a, b, c = (trip(f"2024-0{m}-03 08:00:00") for m in (1, 1, 2))
+    b = (b[0] + dt.timedelta(hours=1), b[1] + dt.timedelta(hours=1)) + b[2:]
+    facts = lambda rows: trip_facts_from_raw(spark.createDataFrame(rows, RAW_SCHEMA), "2024-03-01 00:00:00")
+    refresh.upsert_facts(spark, wh.facts, facts([a, b, c]))
+    held = lambda name: sorted(r["started_at"] for r in spark.table(name).collect())
+    for _ in range(2):  # the second run changes nothing
+        refresh.purge_withdrawn(spark, wh, facts([a]))
+        assert (held(wh.facts), held(wh.withdrawn)) == ([a[0]], [b[0], c[0]])
+    refresh.upsert_facts(spark, wh.facts, facts([c]))
+    refresh.purge_withdrawn(spark, wh, facts([a, c]))
+    assert (held(wh.facts), held(wh.withdrawn)) == ([a[0], c[0]], [b[0]])
+
+
+def test_history_gives_back_every_run(spark):
+    table, _ = new_raw(spark, [])
+    wh = refresh.Warehouse(table.split(".")[0].strip("`"))
+    a, b, c, d = (trip(f"2024-0{m}-03 08:00:00") for m in (1, 2, 3, 4))
+    corrected = b[:2] + (999,) + b[3:]
+    unnamed = d[:4] + (None,) + d[5:]
+    runs = {"2024-05-01": [a, b, unnamed], "2024-06-01": [a, corrected, c, unnamed], "2024-07-01": [a, corrected, c, unnamed], "2024-08-01": [a, b]}
+    for day, rows in runs.items():
+        refresh.record_history(spark, wh.history, trip_facts_from_raw(spark.createDataFrame(rows, RAW_SCHEMA), day), day)
+    history = spark.table(wh.history)
+    for day, rows in runs.items():
+        valid = history.where(f"valid_from <= timestamp'{day}' and (valid_to is null or valid_to > timestamp'{day}')")
+        assert sorted((r["started_at"], r["duration"]) for r in valid.collect()) == sorted((r[0], r[2]) for r in rows)
+    assert history.where("valid_from = timestamp'2024-07-01' or valid_to = timestamp'2024-07-01'").count() == 0

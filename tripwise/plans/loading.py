@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from tripwise.functions import month_start
 from tripwise.operators._common import add_months, first_of_month, parse_date
 from tripwise.schemas import PARTITION_COLUMN, RAW_COLUMNS, RAW_SCHEMA
 from tripwise.sources import tables
-from tripwise.sources.landing import file_month, month_path_filter, parse_landing
+from tripwise.sources.landing import file_month, month_path_filter, parse_landing, read_landing_folder
 
 BACKFILL_START = dt.date(2023, 1, 1)
 
@@ -69,6 +72,15 @@ def landing_files(lines: DataFrame) -> DataFrame:
     return lines.select("file_path").distinct().select("file_path", file_month(F.col("file_path")).alias("month"))
 
 
+def _month_files(lines: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Lines of the landing files of some months."""
+    if not months:
+        return lines.limit(0)
+    # the substring test reaches the Parquet scan; the exact month test follows it
+    in_paths = reduce(lambda a, b: a | b, map(month_path_filter, months))
+    return lines.where(in_paths).where(file_month(F.col("file_path")).isin(*[F.lit(m.isoformat()).cast("date") for m in months]))
+
+
 def month_availability(spark: SparkSession, lines: DataFrame, start: str, end: str) -> DataFrame:
     """Per month of the range: how many landing files name it, and whether there is any."""
     spine = month_spine(spark, lines.limit(0).select(F.lit(None).cast("timestamp_ntz").alias("started_at")), start, end)
@@ -104,25 +116,41 @@ def next_load_month(spark: SparkSession, raw: DataFrame, lines: DataFrame, today
     )
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+def _file(spark: SparkSession, path: str):
+    """A path's file system and Hadoop path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """A small file; without text it is a marker."""
+    fs, hadoop_path = _file(spark, path)
+    out = fs.create(hadoop_path, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hadoop_path = _file(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 @dataclass
 class MonthCounts:
+    """Records of a month's files: accepted, rejected, and accepted by the month they start in (None for no start)."""
+
     loaded: int = 0
     rejected: int = 0
-    in_month: int = 0
+    starts: dict[dt.date | None, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -135,9 +163,10 @@ class LandingStage:
     def parsed(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PARSED_SCHEMA).parquet(self.path)
 
-    def accepted(self, spark: SparkSession, month: dt.date) -> DataFrame:
-        df = self.parsed(spark)
-        return df.where((F.col("file_month") == F.lit(month.isoformat()).cast("date")) & F.col("reason").isNull())
+    def accepted(self, spark: SparkSession, months: list[dt.date]) -> DataFrame:
+        """Accepted records of the files of some months."""
+        wanted = F.col("file_month").isin(*[F.lit(m.isoformat()).cast("date") for m in months])
+        return self.parsed(spark).where(wanted & F.col("reason").isNull())
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """The quarantine table: every rejected record with its text and reason."""
@@ -152,25 +181,18 @@ def stage_landing(spark: SparkSession, lines: DataFrame, months: list[dt.date],
     """
     path = os.path.join(work_dir, "landing_records")
     done_flag = os.path.join(work_dir, "landing_staged")
-    month_dates = [F.lit(m.isoformat()).cast("date") for m in months]
     if not _path_exists(spark, done_flag):
-        if months:
-            # the substring test reaches the Parquet scan; the exact month test follows it
-            in_paths = month_path_filter(months[0])
-            for month in months[1:]:
-                in_paths = in_paths | month_path_filter(month)
-            wanted = lines.where(in_paths).where(file_month(F.col("file_path")).isin(*month_dates))
-        else:
-            wanted = lines.limit(0)
-        parse_landing(wanted).drop("n_fields").write.mode("overwrite").partitionBy("file_month").parquet(path)
-        _touch(spark, done_flag)
+        parse_landing(_month_files(lines, months)).drop("n_fields").write.mode("overwrite").partitionBy("file_month").parquet(path)
+        _write_text(spark, done_flag)
     stage = LandingStage(path)
-    summary = stage.parsed(spark).groupBy("file_month").agg(
-        F.count_if(F.col("reason").isNull()).alias("loaded"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        F.count_if(F.col("reason").isNull() & (month_start(F.col("started_at")) == F.col("file_month"))).alias("in_month"),
-    )
-    stage.counts = {r["file_month"]: MonthCounts(r["loaded"], r["rejected"], r["in_month"]) for r in summary.collect()}
+    summary = stage.parsed(spark).groupBy("file_month", F.col("reason").isNull().alias("ok"), month_start(F.col("started_at")).alias("start")).count()
+    for row in summary.collect():
+        counts = stage.counts.setdefault(row["file_month"], MonthCounts())
+        if row["ok"]:
+            counts.loaded += row["count"]
+            counts.starts[row["start"]] = row["count"]
+        else:
+            counts.rejected += row["count"]
     return stage
 
 
@@ -206,97 +228,135 @@ class Progress:
         self._fs.create(marker, True).close()
 
 
+def _rows_by_month(spark: SparkSession, table: str, months: list[dt.date | None]) -> dict[str, int]:
+    """Rows of some month partitions, None being the one of rows without a start."""
+    wanted = F.lit(False)
+    for month in months:
+        wanted = wanted | F.col(PARTITION_COLUMN).eqNullSafe(F.lit(month and month.isoformat()).cast("date"))
+    found = spark.table(table).where(wanted).groupBy(PARTITION_COLUMN).count().collect()
+    return {str(month): 0 for month in months} | {str(r[PARTITION_COLUMN]): r["count"] for r in found}
+
+
 def reload_month(
-    spark: SparkSession,
-    table: str,
-    month: dt.date,
-    stage: LandingStage,
-    progress: Progress,
+    spark: SparkSession, table: str, month: dt.date, stage: LandingStage, progress: Progress, later: list[dt.date] | None = None
 ) -> int:
     """Apply one month reload to the raw table; returns the rows deleted.
 
     Step 1 replaces the month partition (one committed overwrite, or a partition
     drop when no record starts in the month); step 2 appends the records that start
-    elsewhere. A marker after each step lets a restarted run finish an interrupted
-    month without applying either step twice.
+    elsewhere. A marker follows each step. Before step 2, the rows of the partitions it
+    adds to are counted, and each partition gets one file, so after a crash the counts
+    tell which partitions still lack their records.
+
+    ``later`` are months that this run has loaded before although they follow this one,
+    which had failed. The table ends as if all had been loaded in order: their records
+    that start in this month are put back, and this month adds none to theirs.
     """
+    later = later or []
     state = progress.read().get(month)
-    counts = stage.counts.get(month, MonthCounts())
-    records = stage.accepted(spark, month).select(*RAW_COLUMNS)
-    in_month = month_start(F.col("started_at")) == F.lit(month.isoformat()).cast("date")
+    start = month_start(F.col("started_at"))
+    in_month = start == F.lit(month.isoformat()).cast("date")
     if state is None:
         deleted = tables.rows_in_month(spark, table, month)
-        tables.replace_month(spark, table, month, records.where(in_month), counts.in_month > 0)
+        has_rows = any(stage.counts.get(m, MonthCounts()).starts.get(month) for m in [month, *later])
+        records = stage.accepted(spark, [month, *later]).select(*RAW_COLUMNS)
+        tables.replace_month(spark, table, month, records.where(in_month), has_rows)
         progress.mark(month, "replaced", deleted)
     else:
         deleted = state[1]
     if state is None or state[0] == "replaced":
-        if counts.loaded > counts.in_month:
-            tables.append_rows(records.where(~in_month | in_month.isNull()), table, RAW_COLUMNS)
+        elsewhere = [m for m in stage.counts.get(month, MonthCounts()).starts if m != month and m not in later]
+        if elsewhere:
+            before_path = os.path.join(stage.path + "_before", month.isoformat())
+            if not _path_exists(spark, before_path + "_counted"):
+                _write_text(spark, before_path, json.dumps(_rows_by_month(spark, table, elsewhere)))
+                _write_text(spark, before_path + "_counted")
+            else:
+                before, now = json.loads(_read_text(spark, before_path)), _rows_by_month(spark, table, elsewhere)
+                elsewhere = [m for m in elsewhere if now[str(m)] == before[str(m)]]
+        if elsewhere:
+            wanted = F.lit(False)
+            for other in elsewhere:
+                wanted = wanted | start.eqNullSafe(F.lit(other and other.isoformat()).cast("date"))
+            tables.append_rows(stage.accepted(spark, [month]).select(*RAW_COLUMNS).where(wanted), table, RAW_COLUMNS, one_file=True)
         progress.mark(month, "done", deleted)
     return deleted
 
 
-def _run_key(lines: DataFrame, months: list[dt.date]) -> str:
-    """A name for the load of these months from their files as they are now."""
-    wanted = file_month(F.col("file_path")).isin(*[F.lit(m.isoformat()).cast("date") for m in months]) if months else F.lit(False)
-    state = lines.where(wanted).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("file_path", "line_no", "line")).alias("x")).first()
-    text = f"{[m.isoformat() for m in months]} {state['n']} {state['x']}"
+def _run_key(table: str, lines: DataFrame, months: list[dt.date]) -> str:
+    """A name for the load of these months into a table from their files as they are now."""
+    state = _month_files(lines, months).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("file_path", "line_no", "line")).alias("x")).first()
+    text = f"{table} {[m.isoformat() for m in months]} {state['n']} {state['x']}"
     return f"run-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
-def run_months(
+@dataclass
+class Load:
+    """What a load did: its per-month report, and the start months whose rows it may have changed."""
+
+    report: DataFrame
+    changed: list[dt.date]
+
+
+def load_months(
     spark: SparkSession,
     table: str,
     lines: DataFrame,
     months: list[dt.date],
     work_dir: str,
     max_loads: int | None = None,
-) -> DataFrame:
+) -> Load:
     """Reload the given months in ascending order; months without a file are skipped.
 
-    Progress is kept per set of months and content of their files, so a work folder can
-    serve any number of runs: other months or changed files are parsed and loaded anew.
-
-    A month whose write fails is reported as failed and the run goes on. Running
-    again with the same work folder resumes after the last completed month; with
-    ``max_loads`` a run stops on its own after that many month loads, to be
-    resumed later. Returns the per-month report of this run.
+    A month whose write fails is reported as failed and the run goes on. A run with a
+    failed month, one that crashed, and one that stopped after ``max_loads`` month loads is
+    unfinished: the next call with the same table, months, files and work folder
+    goes on with it and loads only what is missing. After a finished run, the next
+    one loads all months anew. A work folder can serve any number of tables and runs.
     """
     months = sorted(months)
-    available = {
-        r["month"]
-        for r in landing_files(lines)
-        .where(F.col("month").isin(*[F.lit(m.isoformat()).cast("date") for m in months]) if months else F.lit(False))
-        .select("month")
-        .distinct()
-        .collect()
-    }
-    work_dir = os.path.join(work_dir, _run_key(lines, months))
-    stage = stage_landing(spark, lines, [m for m in months if m in available], work_dir)
-    progress = Progress(spark, work_dir)
-    report = []
-    loads = 0
-    finished = progress.read()
+    available = {r["month"] for r in landing_files(_month_files(lines, months)).select("month").distinct().collect()}
+    key, turn = os.path.join(work_dir, _run_key(table, lines, months)), 0
+    while _path_exists(spark, os.path.join(f"{key}-{turn}", "finished")):
+        turn += 1
+    folder = f"{key}-{turn}"
+    stage = stage_landing(spark, lines, [m for m in months if m in available], folder)
+    progress = Progress(spark, folder)
+    report, changed, loads = [], set(), 0
+    done = {month for month, (step, _) in progress.read().items() if step == "done"}
+    complete = True
     for month in months:
         counts = stage.counts.get(month, MonthCounts())
         if month not in available:
             report.append((month, "skipped", 0, 0, 0))
             continue
-        if finished.get(month, ("", 0))[0] == "done":
-            report.append((month, "loaded", finished[month][1], counts.loaded, counts.rejected))
+        changed |= {month, *(m for m in counts.starts if m)}
+        if month in done:
+            report.append((month, "loaded", progress.read()[month][1], counts.loaded, counts.rejected))
             continue
         if max_loads is not None and loads >= max_loads:
+            complete = False
             break
         loads += 1
         try:
-            deleted = reload_month(spark, table, month, stage, progress)
+            deleted = reload_month(spark, table, month, stage, progress, sorted(m for m in done if m > month))
+            done.add(month)
             report.append((month, "loaded", deleted, counts.loaded, counts.rejected))
         except Exception:  # a failed month is reported and the run continues
-            report.append((month, "failed", 0, counts.loaded, counts.rejected))
-    result = spark.createDataFrame(report, REPORT_SCHEMA)
-    result.coalesce(1).write.mode("overwrite").parquet(os.path.join(work_dir, "load_report"))
-    return spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(work_dir, "load_report"))
+            complete = False
+            report.append((month, "failed", progress.read().get(month, ("", 0))[1], counts.loaded, counts.rejected))
+    result = os.path.join(folder, "load_report")
+    spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(result)
+    if complete:
+        _write_text(spark, os.path.join(folder, "finished"))
+    return Load(spark.read.schema(REPORT_SCHEMA).parquet(result), sorted(changed))
+
+
+def run_months(
+    spark: SparkSession, table: str, lines: DataFrame, months: list[dt.date], work_dir: str, max_loads: int | None = None
+) -> DataFrame:
+    """The per-month report of :func:`load_months`."""
+    return load_months(spark, table, lines, months, work_dir, max_loads).report
 
 
 def backfill_months(start: str | dt.date, today: str | dt.date) -> list[dt.date]:
@@ -316,31 +376,63 @@ def backfill(
     return run_months(spark, table, lines, backfill_months(start, today), work_dir)
 
 
-def incremental_load(
-    spark: SparkSession, table: str, lines: DataFrame, work_dir: str, today: str | dt.date
+def backfill_folder(
+    spark: SparkSession, table: str, folder: str, work_dir: str, today: str | dt.date, start: str | dt.date = BACKFILL_START
 ) -> DataFrame:
-    """The routine run: reload the one month chosen from the table's latest start, if its file exists.
+    """A backfill from a folder of monthly CSV files, plain or gzipped (``.../YYYY/MM*.csv[.gz]``); returns the report.
 
-    Returns the one-row decision joined with the outcome ('loaded', 'failed',
-    'no_file' or 'empty_table').
+    The files are read once per call, into a table of lines in the work folder.
+    """
+    lines = os.path.join(work_dir, f"lines-{uuid.uuid4().hex[:12]}")
+    read_landing_folder(spark, folder).write.parquet(lines)
+    return backfill(spark, table, spark.read.parquet(lines), work_dir, today, start)
+
+
+def routine_load(spark: SparkSession, table: str, lines: DataFrame, work_dir: str, today: str | dt.date) -> Load:
+    """Reload the one month chosen from the table's latest start, if its file exists.
+
+    The report has one row: the month and 'loaded', 'failed', 'no_file' or 'empty_table'.
     """
     decision = next_load_month(spark, tables.read_raw(spark, table), lines, today).first()
     month = decision["load_month"]
-    if month is None:
-        outcome = [(None, "empty_table", 0, 0, 0)]
-    elif not decision["file_present"]:
-        outcome = [(month, "no_file", 0, 0, 0)]
-    else:
-        # a finished run is over: the next one reloads the month even if its files are unchanged
-        turn = 0
-        while _path_exists(spark, os.path.join(work_dir, f"routine-{turn}", "finished")):
-            turn += 1
-        folder = os.path.join(work_dir, f"routine-{turn}")
-        report = run_months(spark, table, lines, [month], folder).collect()
-        if all(r["status"] == "loaded" for r in report):
-            _touch(spark, os.path.join(folder, "finished"))
-        outcome = [tuple(r) for r in report]
-    return spark.createDataFrame(outcome, REPORT_SCHEMA)
+    if month is not None and decision["file_present"]:
+        return load_months(spark, table, lines, [month], work_dir)
+    status = "empty_table" if month is None else "no_file"
+    return Load(spark.createDataFrame([(month, status, 0, 0, 0)], REPORT_SCHEMA), [])
+
+
+def incremental_load(
+    spark: SparkSession, table: str, lines: DataFrame, work_dir: str, today: str | dt.date
+) -> DataFrame:
+    """The report of :func:`routine_load`."""
+    return routine_load(spark, table, lines, work_dir, today).report
+
+
+def incomplete_months(raw: DataFrame, lines: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Months whose files hold an accepted record of the month more often than the raw table does, and how many such copies.
+
+    All 13 columns are compared, NULLs equal. Copies are counted before any row travels.
+    """
+    if not months:
+        return raw.sparkSession.createDataFrame([], "month date, missing bigint")
+    in_files = parse_landing(_month_files(lines, months)).where(F.col("reason").isNull())
+    in_files = in_files.where(month_start(F.col("started_at")) == F.col("file_month")).select("file_month", *RAW_COLUMNS)
+    first, end = (F.lit(m.isoformat()).cast("timestamp_ntz") for m in (min(months), add_months(max(months), 1)))
+    stored = raw.where((F.col("started_at") >= first) & (F.col("started_at") < end)).select(month_start(F.col("started_at")).alias("file_month"), *RAW_COLUMNS)
+    both = in_files.withColumn("n", F.lit(1)).union(stored.withColumn("n", F.lit(-1)))
+    missing = both.groupBy("file_month", *RAW_COLUMNS).agg(F.sum("n").alias("missing")).where("missing > 0")
+    return missing.groupBy(F.col("file_month").alias("month")).agg(F.sum("missing").alias("missing"))
+
+
+def repair_months(
+    spark: SparkSession, table: str, lines: DataFrame, work_dir: str, today: str | dt.date, start: str | dt.date = BACKFILL_START
+) -> DataFrame:
+    """Reload the months from start to today's whose files hold trips that the table lacks; returns the report.
+
+    All months are judged before any is loaded; there are no more of them than calendar months.
+    """
+    found = incomplete_months(tables.read_raw(spark, table), lines, month_list(start, today)).collect()
+    return run_months(spark, table, lines, [r["month"] for r in found], work_dir)
 
 
 def month_delete_count(raw: DataFrame, month: str | dt.date) -> DataFrame:
@@ -360,14 +452,19 @@ __all__ = [
     "BACKFILL_START",
     "PARTITION_COLUMN",
     "backfill",
+    "backfill_folder",
     "backfill_months",
     "high_watermark",
+    "incomplete_months",
     "incremental_load",
+    "load_months",
     "month_availability",
     "month_delete_count",
     "month_list",
     "month_spine",
     "next_load_month",
     "parse_date",
+    "repair_months",
+    "routine_load",
     "run_months",
 ]

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import month_start
-from tripwise.operators.facts import trip_facts
+from tripwise.operators.facts import trip_facts, trip_facts_from_raw
 from tripwise.operators.routes import route_kpis
 from tripwise.operators.staging import staged_trips
 from tripwise.plans import loading
-from tripwise.schemas import FACT_COLUMNS, PARTITION_COLUMN
+from tripwise.operators._common import timestamp_literal
+from tripwise.schemas import FACT_COLUMNS, PARTITION_COLUMN, RAW_COLUMNS
 from tripwise.sources import tables
 
 
@@ -35,6 +36,14 @@ class Warehouse:
     def routes(self) -> str:
         return f"`{self.database}`.route_kpis"
 
+    @property
+    def withdrawn(self) -> str:
+        return f"`{self.database}`.withdrawn_trips"
+
+    @property
+    def history(self) -> str:
+        return f"`{self.database}`.trip_fact_history"
+
     @property
     def staged_view(self) -> str:
         return f"{self.database}_staged_trips"
@@ -105,3 +114,89 @@ def monthly_refresh(
     """
     outcome = loading.incremental_load(spark, wh.raw, lines, work_dir, today)
     return refresh_models(spark, wh, now), outcome
+
+
+def refresh_changed_months(
+    spark: SparkSession, wh: Warehouse, lines: DataFrame, work_dir: str, today: str | dt.date, now
+) -> tuple[DataFrame, DataFrame]:
+    """Load the next month, then refresh the facts of the months that the load changed, and the routes.
+
+    Those are the loaded month and every month in which one of its records starts. Only
+    their partitions of the raw table are read, and only their facts rewritten; the result
+    is that of a full refresh, but for the audit times of the other months. Returns (fact
+    table, load outcome).
+    """
+    load = loading.routine_load(spark, wh.raw, lines, work_dir, today)
+    if load.changed:
+        raw = _months(spark, wh.raw, load.changed).select(*RAW_COLUMNS)
+        upsert_facts(spark, wh.facts, trip_facts_from_raw(raw, now))
+    rebuild_routes(spark, wh.facts, wh.routes)
+    return spark.table(wh.facts).select(*FACT_COLUMNS), load.report
+
+
+def _months(spark: SparkSession, table: str, months: list[dt.date]) -> DataFrame:
+    return spark.table(table).where(F.col(PARTITION_COLUMN).isin(*[F.lit(m.isoformat()).cast("date") for m in months]))
+
+
+def _start_months(rows: DataFrame) -> list[dt.date]:
+    """The start months of some rows; there are no more of them than calendar months."""
+    return sorted(r[0] for r in rows.select(month_start(F.col("started_at"))).distinct().collect())
+
+
+def remove_facts(spark: SparkSession, table: str, ids: DataFrame) -> None:
+    """Take the facts with the given trip_ids out of a table; only their start months are rewritten."""
+    stored, ids = spark.table(table).select(*FACT_COLUMNS), ids.select("trip_id")
+    months = _start_months(stored.join(ids, "trip_id", "left_semi"))
+    if months:
+        remaining = _months(spark, table, months).select(*FACT_COLUMNS).join(ids, "trip_id", "left_anti")
+        emptied = set(months) - set(_start_months(remaining))
+        tables.overwrite_partitions(spark, remaining, table, FACT_COLUMNS)
+        for month in emptied:
+            tables.drop_month(spark, table, month)
+
+
+def purge_withdrawn(spark: SparkSession, wh: Warehouse, current: DataFrame) -> DataFrame:
+    """Move stored facts whose trip_id ``current`` lacks to an archive, and rebuild the routes; returns the archive.
+
+    The archive is written first, by trip_id, and facts are removed only once they are
+    in it. A run that stops in between loses nothing, and the next one completes it. A
+    trip that the provider has put back leaves the archive.
+    """
+    stored = spark.table(wh.facts).select(*FACT_COLUMNS)
+    archive = upsert_facts(spark, wh.withdrawn, stored.join(current.select("trip_id"), "trip_id", "left_anti").select(*FACT_COLUMNS))
+    remove_facts(spark, wh.facts, archive.join(current.select("trip_id"), "trip_id", "left_anti"))
+    remove_facts(spark, wh.withdrawn, current)
+    rebuild_routes(spark, wh.facts, wh.routes)
+    return spark.table(wh.withdrawn).select(*FACT_COLUMNS)
+
+
+VERSION_COLUMNS = [c for c in FACT_COLUMNS if c not in ("processed_at", "added_at")]
+HISTORY_COLUMNS = [*VERSION_COLUMNS, "valid_from", "valid_to"]
+
+
+def record_history(spark: SparkSession, table: str, facts: DataFrame, now) -> DataFrame:
+    """Keep every version of each fact: ``valid_from`` the run that first had it, ``valid_to`` the run that no longer did.
+
+    A version ends when the fact differs in any column but the audit times, or is gone.
+    Only months with a change are rewritten, so a run that repeats, or starts again
+    after a crash, changes nothing that is already recorded.
+    """
+    now = timestamp_literal(now)
+    new = facts.select(*VERSION_COLUMNS, now.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    if not spark.catalog.tableExists(table):
+        tables.create_month_partitioned_table(spark, table, new.schema, replace=False)
+    stored = spark.table(table).select(*HISTORY_COLUMNS)
+    version = F.struct(*[c for c in VERSION_COLUMNS if c != "trip_id"]).alias("version")
+    held = new.select("trip_id", version)
+    same = F.col("version").eqNullSafe(F.struct(*[F.col(f"s.{c}") for c in VERSION_COLUMNS if c != "trip_id"]))
+    judged = stored.alias("s").join(held, "trip_id", "left")
+    judged = judged.select("s.*", (F.col("valid_to").isNull() & ~(F.col("version").isNotNull() & same)).alias("ends"))
+    current = stored.where("valid_to is null").select("trip_id", version.alias("known"))
+    added = new.join(current, "trip_id", "left").where(~F.struct(*[c for c in VERSION_COLUMNS if c != "trip_id"]).eqNullSafe(F.col("known"))).drop("known")
+    months = _start_months(judged.where("ends").select("started_at").union(added.select("started_at")))
+    if months:
+        kept = judged.withColumn("valid_to", F.when(F.col("ends"), now).otherwise(F.col("valid_to"))).drop("ends")
+        rows = kept.select(*HISTORY_COLUMNS).unionByName(added.select(*HISTORY_COLUMNS))
+        rows = rows.where(month_start(F.col("started_at")).isin(*[F.lit(m.isoformat()).cast("date") for m in months]))
+        tables.overwrite_partitions(spark, rows, table, HISTORY_COLUMNS)
+    return spark.table(table).select(*HISTORY_COLUMNS)
