@@ -28,6 +28,8 @@ from tripwise.sources import landing, tables
 # The as-of date and processing time of a run over the landing snapshot.
 RUN_TODAY = dt.date(2025, 7, 10)
 RUN_NOW = "2025-07-10 06:00:00"
+# The processing time of the routine run one day before.
+EARLIER_RUN_NOW = "2025-07-09 06:00:00"
 # The processing time of the earlier run that built bike_trips_previous's facts.
 PREVIOUS_RUN_NOW = "2025-03-02 00:00:00"
 # The month a single-month reload, ingest or delete count works on.
@@ -159,6 +161,13 @@ def incremental_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_raw(spark, wh.raw)
 
 
+def incomplete_months_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload only the months whose landing files hold trips that the raw table lacks."""
+    wh, work_dir = _raw_table_from(spark, tables_dir, "repair")
+    loading.repair_months(spark, wh.raw, _lines(spark, tables_dir), work_dir, RUN_TODAY)
+    return tables.read_raw(spark, wh.raw)
+
+
 # ---- models ----------------------------------------------------------------------------
 
 
@@ -175,9 +184,7 @@ def trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_facts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run 1 creates the fact table from the earlier snapshot; run 2 merges the current one."""
-    wh, _ = _warehouse(spark, "upsert")
-    refresh.upsert_facts(spark, wh.facts, _facts(spark, tables_dir, "bike_trips_previous", PREVIOUS_RUN_NOW))
-    refresh.upsert_facts(spark, wh.facts, _facts(spark, tables_dir))
+    wh = _upserted(spark, tables_dir, "upsert")
     return spark.table(wh.facts).drop("start_month")
 
 
@@ -200,6 +207,34 @@ def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes_df
 
 
+def changed_months_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts after a routine load that refreshed only the months it changed; the others keep the earlier run's times."""
+    wh, work_dir = _raw_table_from(spark, tables_dir, "changed")
+    refresh.upsert_facts(spark, wh.facts, _facts(spark, tables_dir, now=EARLIER_RUN_NOW))
+    facts_df, _ = refresh.refresh_changed_months(spark, wh, _lines(spark, tables_dir), work_dir, RUN_TODAY, RUN_NOW)
+    return facts_df
+
+
+def _upserted(spark: SparkSession, tables_dir: str, purpose: str) -> refresh.Warehouse:
+    """A fact table made from the earlier snapshot, then merged with the current one."""
+    wh, _ = _warehouse(spark, purpose)
+    refresh.upsert_facts(spark, wh.facts, _facts(spark, tables_dir, "bike_trips_previous", PREVIOUS_RUN_NOW))
+    refresh.upsert_facts(spark, wh.facts, _facts(spark, tables_dir))
+    return wh
+
+
+def withdrawn_trip_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive of trips that the fact table still held although the provider has withdrawn them."""
+    return refresh.purge_withdrawn(spark, _upserted(spark, tables_dir, "purge"), _facts(spark, tables_dir))
+
+
+def trip_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of the trip facts over the earlier and the current run."""
+    wh, _ = _warehouse(spark, "history")
+    refresh.record_history(spark, wh.history, _facts(spark, tables_dir, "bike_trips_previous", PREVIOUS_RUN_NOW), PREVIOUS_RUN_NOW)
+    return refresh.record_history(spark, wh.history, _facts(spark, tables_dir), RUN_NOW)
+
+
 # ---- checks and audits -------------------------------------------------------------------
 
 
@@ -284,6 +319,14 @@ def route_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return quantiles.route_duration_percentiles(_facts(spark, tables_dir))
 
 
+def route_duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.route_duration_outliers(_facts(spark, tables_dir))
+
+
+def route_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_retention(_facts(spark, tables_dir), CALENDAR_START, CALENDAR_END)
+
+
 def approx_route_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quantiles.approx_route_duration_quantiles(_facts(spark, tables_dir))
 
@@ -303,6 +346,14 @@ def station_daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.station_daily_net_flow(_facts(spark, tables_dir))
 
 
+def station_rebalancing_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_rebalancing_needs(_facts(spark, tables_dir), CALENDAR_START, CALENDAR_END)
+
+
+def station_dock_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_dock_needs(_facts(spark, tables_dir))
+
+
 def top_destinations_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.top_destinations_per_station(_facts(spark, tables_dir), 5)
 

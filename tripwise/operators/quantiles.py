@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwise.session import shared_dir
+
 
 def route_duration_percentiles(facts: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile, and the maximum, per route_id.
@@ -53,3 +55,16 @@ def approx_distinct_routes_daily(facts: DataFrame, rsd: float = 0.01) -> DataFra
         F.count(F.lit(1)).alias("trips"), F.approx_count_distinct("route_id", rsd).alias("_approx")
     )
     return agg.select("day", "trips", F.least(c("_approx"), c("trips")).cast("long").alias("approx_routes"))
+
+
+def route_duration_outliers(facts: DataFrame, factor: int = 3) -> DataFrame:
+    """Facts that took more than ``factor`` times the 90th percentile of their route.
+
+    The few columns needed are written once and read for both the percentiles and the
+    trips. The percentiles are one row per route, so joining them moves no long list.
+    """
+    shared_dir(facts.sparkSession)
+    columns = ["trip_id", "route_id", "started_at", "ended_at", "start_station_id", "end_station_id", "duration"]
+    trips = facts.select(*columns).checkpoint()
+    limits = route_duration_percentiles(trips).select("route_id", "p90_seconds")
+    return trips.join(limits, "route_id").where(F.col("duration") > factor * F.col("p90_seconds")).select(*columns, "p90_seconds")

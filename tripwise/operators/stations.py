@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import haversine_km
+from tripwise.operators._common import date_literal
 from tripwise.operators.usage import commuter_trip, dominant_type, leisure_trip, share_pct
 
 
@@ -70,6 +71,43 @@ def station_daily_net_flow(facts: DataFrame) -> DataFrame:
     )
 
 
+def station_rebalancing_needs(facts: DataFrame, start: str, end: str) -> DataFrame:
+    """Per station and date of a window, its net inflow and the sum of all inflow so far.
+
+    The sum starts with everything before the window, so a positive one is a surplus of
+    bikes to take away. Only a station's days are put in order, never its trips.
+    """
+    c = F.col
+    daily = station_daily_net_flow(facts).select("station_id", "day", "net_flow")
+    first, last = date_literal(start), date_literal(end)
+    earlier = daily.groupBy("station_id").agg(F.sum(F.when(c("day") < first, c("net_flow")).otherwise(0)).alias("_earlier"))
+    grid = earlier.select("station_id", "_earlier", F.explode(F.sequence(first, last)).alias("day"))
+    so_far = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(daily, ["station_id", "day"], "left").select(
+        "station_id",
+        "day",
+        F.coalesce("net_flow", F.lit(0)).cast("long").alias("net_flow"),
+        (c("_earlier") + F.sum(F.coalesce("net_flow", F.lit(0))).over(so_far)).cast("long").alias("cumulative_inflow"),
+    )
+
+
+def station_dock_needs(facts: DataFrame) -> DataFrame:
+    """Bikes and free docks a station needs at midnight to serve all trips of the day without bike moves.
+
+    Follows the day's balance of bikes brought and taken: how far it falls below zero, and
+    how high it rises. What happens at the same microsecond counts at once.
+    """
+    c = F.col
+    moves = station_uses(facts).groupBy("station_id", "used_at").agg(F.sum(F.when(c("departure"), -1).otherwise(1)).alias("_moved"))
+    so_far = Window.partitionBy("station_id", "day").orderBy("used_at").rowsBetween(Window.unboundedPreceding, 0)
+    balance = moves.withColumn("day", c("used_at").cast("date")).withColumn("_balance", F.sum("_moved").over(so_far))
+    needs = balance.groupBy("station_id", "day").agg(
+        F.greatest(-F.min("_balance"), F.lit(0)).cast("long").alias("bikes_needed"),
+        F.greatest(F.max("_balance"), F.lit(0)).cast("long").alias("free_docks_needed"),
+    )
+    return needs.withColumn("docks_needed", c("bikes_needed") + c("free_docks_needed"))
+
+
 def station_name_history(facts: DataFrame) -> DataFrame:
     """Every non-null name each station was reported under, with first and last use."""
     c = F.col
