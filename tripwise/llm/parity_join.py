@@ -285,9 +285,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             break
     nodes = offered.drop("tokens", "failed")
     first = nodes.where("size > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
-    # one shuffle serves both the count of each segment and the join with it
-    tokens = offered.select("doc_id", F.explode("tokens").alias("token")).repartition("token")
-    shared = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), "token")
+    # one shuffle serves both the count of each segment and the join with it, as both read the same columns and rows
+    tokens = offered.where("doc_id is not null").select("doc_id", F.explode("tokens").alias("token")).repartition("token")
+    shared = tokens.join(tokens.groupBy("token").agg(F.count("doc_id").alias("n")).where("n > 1"), "token")
     # texts with equal sets were offered by several tasks: from here on the first stands for all
     shared = shared.join(nodes.select("doc_id", "same"), "doc_id").join(first, "same")
     shared = shared.groupBy("token", F.col("first").alias("doc_id")).agg(F.max("n").alias("n")).checkpoint()
