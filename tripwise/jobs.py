@@ -228,6 +228,13 @@ def withdrawn_trip_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.purge_withdrawn(spark, _upserted(spark, tables_dir, "purge"), _facts(spark, tables_dir))
 
 
+def position_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts that got their stations' known positions, in a fact table that held the trips as reported."""
+    wh, _ = _warehouse(spark, "positions")
+    refresh.upsert_facts(spark, wh.facts, _facts(spark, tables_dir))
+    return refresh.repair_positions(spark, wh, _raw(spark, tables_dir), RUN_NOW)
+
+
 def trip_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All versions of the trip facts over the earlier and the current run."""
     wh, _ = _warehouse(spark, "history")

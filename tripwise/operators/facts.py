@@ -54,10 +54,10 @@ def validation_rules() -> dict[str, Column]:
     }
 
 
-def is_valid_trip() -> Column:
-    """Eight required fields present, a non-negative duration, and an end not before the start."""
+def is_valid_trip(required: list[str] = REQUIRED_FIELDS) -> Column:
+    """The required fields present, eight by default, a non-negative duration, and an end not before the start."""
     cond = F.col("duration") >= 0
-    for name in REQUIRED_FIELDS:
+    for name in required:
         cond = cond & F.col(name).isNotNull()
     return cond & (F.col("ended_at") >= F.col("started_at"))
 

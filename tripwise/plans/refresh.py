@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions import month_start
 from tripwise.operators.facts import trip_facts, trip_facts_from_raw
+from tripwise.operators.positions import repaired_trips
 from tripwise.operators.routes import route_kpis
 from tripwise.operators.staging import staged_trips
 from tripwise.plans import loading
@@ -170,6 +171,17 @@ def purge_withdrawn(spark: SparkSession, wh: Warehouse, current: DataFrame) -> D
     return spark.table(wh.withdrawn).select(*FACT_COLUMNS)
 
 
+def repair_positions(spark: SparkSession, wh: Warehouse, raw: DataFrame, now) -> DataFrame:
+    """Upsert the trips whose missing positions their stations' other trips give, and rebuild the routes; returns those facts.
+
+    A full refresh puts the trips back as they were reported, so run this after it.
+    """
+    repaired = repaired_trips(raw, now).checkpoint()
+    facts = upsert_facts(spark, wh.facts, repaired)
+    rebuild_routes(spark, wh.facts, wh.routes)
+    return facts.join(repaired.select("trip_id"), "trip_id", "left_semi").select(*FACT_COLUMNS)
+
+
 VERSION_COLUMNS = [c for c in FACT_COLUMNS if c not in ("processed_at", "added_at")]
 HISTORY_COLUMNS = [*VERSION_COLUMNS, "valid_from", "valid_to"]
 
