@@ -73,17 +73,19 @@ def test_every_set_fills_enough_segments():
             assert not failed and len(tokens) >= size // 4 + 1
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("most_cells", [1, 64])
+def test_vector_links_equal_brute_force(spark, most_cells):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))
     vectors = [(c + rng.normal(size=16) * s).tolist() for c in centres for s in (0, 0.05, 0.15, 0.25, 0.3)]
-    vectors += [vectors[0]] * 5 + [[x * 2 for x in vectors[1]], None, [0.0] * 16, [float("nan")] * 16, [None] * 16]
+    vectors += [vectors[0]] * 5 + [[x * 2 for x in vectors[1]], None, [0.0] * 16, [float("nan")] * 16, [None] * 16, []]
+    vectors += [v[:n] + [0.5] * (n - 16) for n in (5, 20) for v in vectors[:10] for _ in range(2)]
     rows = [(i, v, None if i % 40 == 7 else i % 2) for i, v in enumerate(vectors)]
     good = {i: np.array(v) / np.linalg.norm(v) for i, v, label in rows if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
-    links = [(a, b) for a in good for b in good if a < b and rows[a][2] == rows[b][2] and good[a] @ good[b] >= 0.93]
+    links = [(a, b) for a in good for b in good if a < b and rows[a][2] == rows[b][2] and len(good[a]) == len(good[b]) and good[a] @ good[b] >= 0.93]
     expected = _components([r[0] for r in rows], links)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    found = {r.vec_id: r for r in multi_index.near_duplicates(table, grid=multi_index.Grid(cell_rows=4, block=8, recall=1.0)).collect()}
+    found = {r.vec_id: r for r in multi_index.near_duplicates(table, grid=multi_index.Grid(cell_rows=4, block=8, recall=1.0, least_cells=1, most_cells=most_cells)).collect()}
     assert {i: r.component_id for i, r in found.items()} == expected
     assert {i: r.n_links for i, r in found.items()} == {i: sum(i in link for link in links) for i in expected}
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())

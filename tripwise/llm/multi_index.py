@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,10 @@ from tripwise.session import shared_dir
 
 @dataclass(frozen=True)
 class Grid:
-    """Bounds of the index. ``sample`` vectors fit the codebooks and measure recall against all vectors."""
+    """Bounds of the index. ``sample`` vectors fit the codebooks and measure recall against all vectors.
+
+    ``most_cells`` is how far a walk is measured at first; it doubles until ``recall`` is met.
+    """
 
     sample: int = 4_096
     cell_rows: int = 64
@@ -80,21 +84,30 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return flat / np.sqrt((flat**2).sum(1))[:, None]
 
 
-def _cells_for_recall(classes: DataFrame, sample: pa.Table, index: MultiIndex, least: float, grid: Grid) -> int:
-    """How far to walk so that the sampled vectors find their links among all vectors."""
+def resized_unit_vectors(column: pa.Array, size: int) -> np.ndarray:
+    """Unit vectors cut or filled with zeros to one size. Two of them are never further apart than they were whole."""
+    lengths, found = pc.list_value_length(column).to_numpy(), np.zeros((len(column), size))
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        found[at, :length] = unit_vectors(column.take(pa.array(at)))[:, :size]
+    return found
+
+
+def _cells_for_recall(classes: DataFrame, sample: pa.Table, index: MultiIndex, least: float, grid: Grid, most: int) -> int | None:
+    """How far to walk so that the sampled vectors find their links among all vectors; None if over ``most`` cells."""
     vectors, labels = unit_vectors(sample["embedding"].combine_chunks()), sample["label"].to_numpy()
-    ids, walks = sample["vec_id"].to_numpy(), index.walk(vectors, grid.most_cells)
+    ids, walks = sample["vec_id"].to_numpy(), index.walk(vectors, most)
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = unit_vectors(batch.column("embedding"))
-            back, found = index.walk(others, grid.most_cells), []
+            back, found = index.walk(others, most), []
             for at in range(0, len(vectors), 512):
                 near = (vectors[at : at + 512] @ others.T >= least) & (labels[at : at + 512, None] == batch.column("label").to_numpy())
                 q, o = np.nonzero(near & (ids[at : at + 512, None] != batch.column("vec_id").to_numpy()))
                 there, here = walks[q + at] == back[o, :1], back[o] == walks[q + at][:, :1]
                 reached = there | here
-                found.append(np.where(reached.any(1), reached.argmax(1) + 1, grid.most_cells + 1))
+                found.append(np.where(reached.any(1), reached.argmax(1) + 1, most + 1))
             step, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(step, pa.int64()), pa.array(n, pa.int64())], ["cells", "n"])
 
@@ -104,7 +117,7 @@ def _cells_for_recall(classes: DataFrame, sample: pa.Table, index: MultiIndex, l
     for row in counts:
         reached += row.n
         if reached >= grid.recall * total:
-            return int(min(max(row.cells, grid.least_cells), grid.most_cells))
+            return max(row.cells, grid.least_cells) if row.cells <= most else None
     return grid.least_cells
 
 
@@ -141,7 +154,8 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.93, grid: Grid = Gri
     Vectors of one label are linked from a cosine of ``least`` on. n_links counts the
     vectors linked directly, component_id is the smallest id reachable, and kept marks
     that row. Rows without a label, and vectors that are NULL, zero or hold NULL or
-    non-finite components, have no links. So do vectors of another length than most.
+    non-finite components, have no links. Only vectors of equal length are compared; the
+    index is fitted on the most frequent length and finds cells for all others too.
     Equal vectors are compared once and counted as often as they occur.
     """
     shared_dir(embeddings.sparkSession)
@@ -149,36 +163,41 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.93, grid: Grid = Gri
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     classes = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    length = classes.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    classes = classes.withColumn("length", F.size("embedding")).checkpoint()
+    length = classes.groupBy("length").count().orderBy(F.desc("count"), "length").first()
     if length is None:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    classes = classes.where(F.size("embedding") == length.n).checkpoint()
-    total = classes.count()
+    size, total = length["length"], classes.count()
+    usual = classes.where(F.col("length") == size)
     share = int((1 << 20) * min(1.0, grid.sample / total)) + 1
-    sample = classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share).orderBy("vec_id").limit(2 * grid.sample).toArrow()
+    sample = usual.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share).orderBy("vec_id").limit(2 * grid.sample).toArrow()
     labels = classes.select("label").distinct().count()
     codes = int(np.clip(np.sqrt(total / labels / grid.cell_rows), 1, min(grid.codes, max(1, len(sample) // 8))))
     if not len(sample):
-        sample = classes.limit(1).toArrow()
+        sample = usual.limit(1).toArrow()
     index = MultiIndex(unit_vectors(sample["embedding"].combine_chunks()), codes)
-    cells = min(_cells_for_recall(classes, sample, index, least, grid), codes * codes)
+    most = grid.most_cells
+    while (cells := _cells_for_recall(usual, sample, index, least, grid, most)) is None:
+        most *= 2  # every link is found once all cells are walked
+    cells = min(cells, codes * codes)
 
     @F.arrow_udf("array<bigint>")
     def walked(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(index.walk(unit_vectors(vectors), cells)), pa.list_(pa.int64()))
+        return pa.array(list(index.walk(resized_unit_vectors(vectors, size), cells)), pa.list_(pa.int64()))
 
     placed = classes.withColumn("cells", walked.asNondeterministic()("embedding")).checkpoint()
     residents = placed.select("*", F.lit(False).alias("walks"), F.col("cells")[0].alias("cell"))
     walkers = placed.select("*", F.lit(True).alias("walks"), F.explode("cells").alias("cell"))
     # a crowded cell is cut into blocks: every part of its residents meets every part of its walkers
-    blocks = lambda df, name: df.groupBy("label", "cell").agg(F.ceil(F.count("*") / grid.block).cast("int").alias(name))
-    sizes = blocks(residents, "nr").join(blocks(walkers, "nw"), ["label", "cell"])
+    place = ["label", "length", "cell"]
+    blocks = lambda df, name: df.groupBy(*place).agg(F.ceil(F.count("*") / grid.block).cast("int").alias(name))
+    sizes = blocks(residents, "nr").join(blocks(walkers, "nw"), place)
     part = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(3)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    placed_rows = residents.join(sizes, ["label", "cell"]).withColumn("r", part("nr")).withColumn("w", every("nw"))
-    walking = walkers.join(sizes, ["label", "cell"]).withColumn("w", part("nw")).withColumn("r", every("nr"))
+    placed_rows = residents.join(sizes, place).withColumn("r", part("nr")).withColumn("w", every("nw"))
+    walking = walkers.join(sizes, place).withColumn("w", part("nw")).withColumn("r", every("nr"))
     met = placed_rows.unionByName(walking).drop("nr", "nw")
-    found = met.groupBy("label", "cell", "r", "w").applyInArrow(lambda t: _compare(t, least), "vec_id bigint, links bigint, other bigint").checkpoint()
+    found = met.groupBy(*place, "r", "w").applyInArrow(lambda t: _compare(t, least), "vec_id bigint, links bigint, other bigint").checkpoint()
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     parts = connected_components(found, "vec_id", "other")
     answer = classes.select("label", "embedding", "copies", F.col("vec_id").alias("class_id"))
