@@ -208,6 +208,12 @@ def test_nearest_examples_find_held_out_toxic_texts(spark):
     assert {r.score for r in odd} == {0.0}
 
 
+def test_words_enter_with_their_two_successors():
+    rows = [classifier.ngrams(pa.array([text]), 18)[0][0] for text in ("one two three", "one two four", "one five three")]
+    assert (rows[0][:3] == rows[1][:3]).tolist() == [True, True, False]
+    assert (rows[0][:3] == rows[2][:3]).tolist() == [True, False, False]
+
+
 def test_classifier_learns_and_takes_odd_rows(spark):
     rows = _labelled(spark, ["a"]).withColumn("text", F.when(F.col("label") == 1, F.upper("text")).otherwise(F.col("text")))
     weights = classifier.train(rows.where("doc_id < 800"))

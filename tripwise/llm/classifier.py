@@ -58,7 +58,7 @@ def ngrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Weight positions of all n-grams of a batch, one row of positions per word, and where each text starts."""
     words = split_words(texts)
     if not len(words.codes):
-        return np.zeros((0, 6), np.int64), words.starts
+        return np.zeros((0, 7), np.int64), words.starts
     pairs = np.array(_known.of(words.distinct.to_pylist()), np.uint64)[words.codes]
     last = np.zeros(len(words.codes), bool)
     last[words.starts[1:][words.counts > 0] - 1] = True
@@ -71,7 +71,7 @@ def ngrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
         columns += [one, two, two + second * STEPS[2]]
     # a word that repeats the one before says more than its spelling
     repeats = (words.codes == np.roll(words.codes, -1)) & ~last
-    columns[2] = np.where(repeats, EDGE, columns[1])
+    columns.append(np.where(repeats, EDGE, np.uint64(0)))
     mixed = np.stack(columns, 1)
     mixed ^= mixed >> np.uint64(31)
     return ((mixed * STEPS[0]) >> np.uint64(64 - bits)).astype(np.int64), words.starts
