@@ -133,6 +133,31 @@ def test_mix_meets_targets(spark):
         assert mixing.expand(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_rates_solve_the_balancing_problem(spark):
+    """The sums are met and the tilts add up by source and kind, which only the optimum does."""
+    sizes = np.array([[500, 100, 300], [200, 800, 100], [50, 400, 900]])
+    targets = np.array([1350.0, 900.0, 1500.0])
+    share = targets.sum() / sizes.sum()
+    rows = [(f"s{i}", f"k{j}" if j else None, 1.0, int(sizes[i, j]), float(targets[i]), float(share)) for i in range(3) for j in range(3)]
+    groups = spark.createDataFrame(rows, "source string, kind string, base double, size long, target double, share double")
+    found = {(r.source, r.kind): r.rate for r in mixing.balanced_rates(groups, 2).collect()}
+    rates = np.array([[found[f"s{i}", f"k{j}" if j else None] for j in range(3)] for i in range(3)])
+    assert (rates * sizes).sum(1) == pytest.approx(targets, rel=1e-6)
+    assert (rates * sizes).sum(0) == pytest.approx(share * sizes.sum(0), rel=1e-2)
+    tilts = np.log(rates / (2 - rates))
+    assert tilts - tilts[:1] - tilts[:, :1] + tilts[0, 0] == pytest.approx(np.zeros((3, 3)), abs=1e-9)
+
+
+def test_mix_keeps_the_shares_of_languages(spark):
+    rows = [(i, "abc"[i % 3], "xy"[(i * i + i // 7) % 5 < 1 + i % 3], i % 50) for i in range(9000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, lang string, size long").cache()
+    mixed = mixing.copies(sized, mixing.source_targets(sized, [3, 1, 2], 1.3, 2), 2, kind="lang")
+    taken = F.sum(F.col("copies") * F.col("size"))
+    assert all(abs(r.taken / r.target - 1) < 0.02 for r in mixed.groupBy("source").agg(taken.alias("taken"), F.first("target").alias("target")).collect())
+    assert [r[1] for r in mixed.groupBy("lang").agg(taken / F.sum("size")).collect()] == pytest.approx([1.3, 1.3], rel=0.02)
+    assert mixing.copies(sized.limit(0), mixing.source_targets(sized.limit(0), [3, 1, 2], 1.3, 2), 2, kind="lang").count() == 0
+
+
 def test_licences_match_whole_texts_and_lines(spark):
     known = licences.known_licences(spark)
     mit = known.where("licence = 'MIT' and length(text) > 100").first().text

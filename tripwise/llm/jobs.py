@@ -89,10 +89,10 @@ def word_count(text: Column) -> Column:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes from each document so that every source meets its target."""
+    """How many words the mix takes from each document so that sources meet their targets and languages keep their shares."""
     shared_dir(spark)
-    sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    mixed = copies(sized, source_targets(sized, SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES), MOST_COPIES)
+    sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", word_count(F.col("text")).alias("size")).checkpoint()
+    mixed = copies(sized, source_targets(sized, SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES), MOST_COPIES, kind="lang")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

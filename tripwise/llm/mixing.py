@@ -1,9 +1,10 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each document gets a rate, the number of times it should appear. Of all rates that
-give every source its target number of tokens, the chosen ones stray least, in
-relative entropy, from the base rates. They are the base rates under an exponential
-tilt with one multiplier per source, bounded by the most copies allowed. Newton steps
+give every source its target number of tokens and every kind of document, such as a
+language, its former share of them, the chosen ones stray least, in relative entropy,
+from the base rates. They are the base rates under an exponential tilt with one
+multiplier per source and one per kind, bounded by the most copies allowed. Newton steps
 on the dual find the multipliers, and rates are rounded to whole copies.
 """
 
@@ -12,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Newton steps. One is exact when a source's base rates are equal; each further step squares the error.
+from tripwise.session import shared_dir
+
+#: Newton steps of each family of multipliers, and those of the sources after the last one of the kinds.
 STEPS = 8
+LAST_STEPS = 3
+#: Bound of a kind's multiplier: a kind that needs more tilt than this misses its share instead.
+MOST_TILT = 2.0
 #: Rates are summed as whole multiples of 1 / UNIT, so reruns round alike.
 UNIT = 1 << 20
 
@@ -49,47 +55,74 @@ def _rate(multiplier: Column, most: float) -> Column:
     return most * tilted / (tilted + most - F.col("base"))
 
 
-def balanced_rates(groups: DataFrame, most: float) -> DataFrame:
-    """Add ``rate`` to groups of documents that share a source and a base rate.
-
-    Groups hold source, base (over 0 and under ``most``), size and target. Each Newton
-    step sums what the current rates take from a source and moves its multiplier. All
-    steps partition by source, so they run in one stage without another shuffle.
+def _newton_step(groups: DataFrame, family: str, across: str, goal: Column, most: float) -> DataFrame:
+    """Move the multipliers of one family (``source`` or ``kind``) towards taking the share ``goal`` of its capacity."""
+    # ordered, so that sums of doubles agree between reruns
+    window = Window.partitionBy(family).orderBy(across, "base").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rate, tilt = _rate(F.col("by_source") + F.col("by_kind"), most), f"by_{family}"
+    found = groups.withColumn("rate", rate).withColumns(
+        {
+            "whole": F.sum("size").over(window) * float(most),
+            "taken": F.sum(F.col("size") * F.col("rate")).over(window),
+            "slope": F.sum(F.col("size") * F.col("rate") * (1 - F.col("rate") / most)).over(window),
+        }
+    )
+    taken = F.try_divide("taken", "whole")
+    logit = lambda share: F.ln(share / (1 - share))
+    step = (logit(taken) - logit(goal)) * taken * (1 - taken) * F.try_divide("whole", "slope")
+    moved = F.when((goal > 0) & (goal < 1) & (taken > 0) & (taken < 1), F.col(tilt) - step).otherwise(F.col(tilt))
+    if family == "kind":
+        moved = F.greatest(F.lit(-MOST_TILT), F.least(F.lit(MOST_TILT), moved))
+    return found.withColumn(tilt, moved).drop("rate", "whole", "taken", "slope")
+
+
+def balanced_rates(groups: DataFrame, most: float, kinds: bool = True) -> DataFrame:
+    """Add ``rate`` to groups of documents that share a source, a kind and a base rate.
+
+    Groups hold source, kind, base (over 0 and under ``most``), size, the source's
+    target, and ``share``, the copies of a token that each kind should get on average.
+    Newton steps move the multipliers of all kinds and of all sources in turn. Within a
+    family these don't touch each other, so each needs only its own sums. The sources come
+    last and without a bound: where both families cannot be met, their targets are.
     """
     source = Window.partitionBy("source")
-    whole = F.sum("size").over(source) * most
-    goal = F.col("target") / F.col("whole")
-    found = groups.withColumn("whole", whole.cast("double")).withColumn("multiplier", F.lit(0.0))
-    for _ in range(STEPS):
-        found = found.withColumn("rate", _rate(F.col("multiplier"), most))
-        found = found.withColumn("taken", F.sum(F.col("size") * F.col("rate")).over(source) / F.col("whole"))
-        slope = F.sum(F.col("size") * F.col("rate") * (1 - F.col("rate") / most)).over(source) / F.col("whole")
-        found = found.withColumn("slope", slope / (F.col("taken") * (1 - F.col("taken"))))
-        step = (F.ln(F.col("taken") / (1 - F.col("taken"))) - F.ln(goal / (1 - goal))) / F.col("slope")
-        open_ = (F.col("whole") > 0) & (goal > 0) & (goal < 1) & (F.col("taken") > 0) & (F.col("taken") < 1)
-        found = found.withColumn("multiplier", F.when(open_, F.col("multiplier") - step).otherwise(F.col("multiplier")))
-    rate = F.when(F.col("whole") <= 0, F.lit(0.0)).when(goal >= 1, F.lit(float(most))).when(goal <= 0, F.lit(0.0))
-    return found.select("source", "base", rate.otherwise(_rate(F.col("multiplier"), most)).alias("rate"))
-
-
-def copies(documents: DataFrame, targets: DataFrame, most: int = 2, base: str | None = None) -> DataFrame:
+    goal = F.coalesce(F.try_divide(F.col("target"), F.col("room")), F.lit(0.0))
+    found = groups.withColumns({"room": F.sum("size").over(source) * float(most), "by_source": F.lit(0.0), "by_kind": F.lit(0.0)})
+    if kinds:
+        shared_dir(groups.sparkSession)
+        for _ in range(STEPS):
+            found = _newton_step(found, "source", "kind", goal, most)
+            # the two families are shuffled differently: checkpoints keep the plan short
+            found = _newton_step(found, "kind", "source", F.col("share") / most, most).checkpoint()
+    for _ in range(LAST_STEPS if kinds else STEPS):
+        found = _newton_step(found, "source", "kind", goal, most)
+    rate = F.when(F.col("room") <= 0, F.lit(0.0)).when(goal >= 1, F.lit(float(most))).when(goal <= 0, F.lit(0.0))
+    return found.select("source", "kind", "base", rate.otherwise(_rate(F.col("by_source") + F.col("by_kind"), most)).alias("rate"))
+
+
+def copies(documents: DataFrame, targets: DataFrame, most: int = 2, base: str | None = None, kind: str | None = None) -> DataFrame:
     """Add source_size, target and ``copies`` to rows with doc_id, source and size.
 
     Within a source, rates add up along its documents in size order, and a document gets
     a copy for each whole number passed. So the tokens taken stay within about one
     document of the target. The order is cut into size classes and hashed parts whose
     totals are added up first; no source is ordered in one task. ``base`` names a column
-    of base rates, 1 by default. NULL sources form one source, rows of size 0 give no
+    of base rates, 1 by default. ``kind`` names a column, such as the language, whose
+    values should keep their shares of all tokens as far as the targets allow. NULL sources form one source, rows of size 0 give no
     tokens, and columns of other names pass through.
     """
     rows = documents.drop("source_size", "target", "copies")
     rows = rows.withColumn("_base", F.col(base).cast("double") if base else F.lit(1.0))
-    totals = rows.groupBy("source", F.col("_base").alias("base")).agg(F.sum("size").alias("size"))
+    rows = rows.withColumn("_kind", F.col(kind).cast("string") if kind else F.lit(None).cast("string"))
+    totals = rows.groupBy("source", F.col("_kind").alias("kind"), F.col("_base").alias("base")).agg(F.sum("size").alias("size"))
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    aimed = totals.join(targets, same(totals, targets)).select(totals["source"], "base", "size", "target")
-    rates = balanced_rates(aimed, most).withColumnRenamed("base", "_base")
-    rated = targets.join(rates, same(targets, rates)).select(targets["source"], "source_size", "target", "_base", "rate")
-    rows = rows.join(rated, same(rows, rated) & (rows["_base"] == rated["_base"])).drop(rated["source"], rated["_base"])
+    every = Window.partitionBy()
+    goals = targets.withColumn("share", F.try_divide(F.sum("target").over(every), F.sum("source_size").over(every)))
+    aimed = totals.join(goals, same(totals, goals)).select(totals["source"], "kind", "base", "size", "target", "share")
+    rates = balanced_rates(aimed, most, kind is not None).withColumnsRenamed({"base": "_base", "kind": "_kind"})
+    rated = targets.join(rates, same(targets, rates)).select(targets["source"], "source_size", "target", "_kind", "_base", "rate")
+    alike = same(rows, rated) & rows["_kind"].eqNullSafe(rated["_kind"]) & (rows["_base"] == rated["_base"])
+    rows = rows.join(rated, alike).drop(rated["source"], rated["_kind"], rated["_base"])
     share = F.round(F.col("rate") * UNIT).cast("bigint")
     rows = rows.withColumns(
         {
@@ -108,7 +141,7 @@ def copies(documents: DataFrame, targets: DataFrame, most: int = 2, base: str |
     end = F.col("_before") + F.col("_until") + UNIT // 2
     number = F.floor(end / UNIT) - F.floor((end - F.col("_share")) / UNIT)
     joined = rows.join(parts, matched).withColumn("copies", number.cast("int"))
-    return joined.drop("_base", "rate", "_share", "_class", "_part", "_until", "_before", *(f"{c}_" for c in cut))
+    return joined.drop("_base", "_kind", "rate", "_share", "_class", "_part", "_until", "_before", *(f"{c}_" for c in cut))
 
 
 def expand(mixed: DataFrame) -> DataFrame:
