@@ -1,8 +1,10 @@
 """Generic checks and starter models on small inputs with known violations."""
 
+import pytest
+
 from tripwise import jobs
 from tripwise.operators import examples, quality
-from tripwise.operators.facts import trip_facts
+from tripwise.operators.facts import trip_facts, trip_facts_from_raw
 from tripwise.operators.staging import staged_trips
 from tripwise.session import read_table
 
@@ -47,6 +49,14 @@ def test_breakdown_any_equals_dropped_rows(spark, sf001):
     assert breakdown["any"] == staged.count() - trip_facts(staged, NOW).count()
 
 
-def test_change_capture_kinds(spark, sf001):
-    changes = {r.change for r in jobs.trip_change_capture(spark, sf001).collect()}
-    assert changes <= {"added", "withdrawn", "changed"} and "added" in changes
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_change_capture_lists_every_difference(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    old, new = (
+        {r.trip_id: tuple(r) for r in trip_facts_from_raw(read_table(spark, folder, table), NOW).drop("processed_at", "added_at").collect()}
+        for table in ("bike_trips_previous", "bike_trips")
+    )
+    want = [(i, "added") for i in new.keys() - old.keys()] + [(i, "withdrawn") for i in old.keys() - new.keys()]
+    want += [(i, "changed") for i in old.keys() & new.keys() if old[i] != new[i]]
+    assert {kind for _, kind in want} == {"added", "withdrawn", "changed"}
+    assert sorted(map(tuple, jobs.trip_change_capture(spark, folder).collect())) == sorted(want)

@@ -266,9 +266,7 @@ def invalid_trip_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_to_facts_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    staged = build_staged_trips(raw, RUN_NOW)
-    return quality.raw_to_facts_reconciliation(raw, staged, facts.trip_facts(staged, RUN_NOW))
+    return quality.raw_to_facts_reconciliation(_raw(spark, tables_dir))
 
 
 def duration_clock_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

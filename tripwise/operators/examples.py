@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.operators.quality import check_not_null, check_unique
-
 
 def first_example(raw: DataFrame) -> DataFrame:
     """Bag union of every row's start and end station id; NULLs kept."""
@@ -21,13 +21,18 @@ def second_example(first: DataFrame, value: int = 1) -> DataFrame:
 
 
 def model_test_results(models: dict[str, DataFrame], column: str = "id") -> DataFrame:
-    """Unique and not-null checks on one column of each model, with failure counts."""
-    results = None
+    """Unique and not-null checks on one column of each model, with failure counts.
+
+    Both checks of a model are read off one count of rows per value.
+    """
+    value, n = F.col("value"), F.col("n")
+    results = []
     for model, df in models.items():
-        unique = check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
-        not_null = check_not_null(df, column).agg(F.count(F.lit(1)).alias("failures"))
-        part = unique.select(F.lit(model).alias("model"), F.lit("unique").alias("test"), "failures").unionByName(
-            not_null.select(F.lit(model).alias("model"), F.lit("not_null").alias("test"), "failures")
+        counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        failures = counts.agg(
+            F.count_if(value.isNotNull() & (n > 1)).alias("unique"),
+            F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).cast("long").alias("not_null"),
         )
-        results = part if results is None else results.unionByName(part)
-    return results.withColumn("passed", F.col("failures") == 0)
+        tests = F.array(*[F.struct(F.lit(test).alias("test"), F.col(test).alias("failures")) for test in ("unique", "not_null")])
+        results.append(failures.select(F.lit(model).alias("model"), F.inline(tests)))
+    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)

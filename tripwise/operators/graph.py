@@ -14,22 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.operators.components import connected_components
+from tripwise.session import shared_dir
 
-def station_nodes(facts: DataFrame) -> DataFrame:
-    """Every station id that starts or ends a fact."""
-    return (
-        facts.select(F.explode(F.array("start_station_id", "end_station_id")).alias("station_id"))
-        .distinct()
-    )
 
+def station_pairs(facts: DataFrame) -> DataFrame:
+    """Trips per directed station pair, round trips included, written once for all later steps."""
+    shared_dir(facts.sparkSession)
+    pairs = facts.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+    return pairs.agg(F.count(F.lit(1)).alias("w")).checkpoint()
 
-def directed_edges(facts: DataFrame) -> DataFrame:
-    """Trips per directed station pair, round trips left out."""
-    return (
-        facts.where(F.col("start_station_id") != F.col("end_station_id"))
-        .groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
+
+def station_nodes(pairs: DataFrame) -> DataFrame:
+    """Every station id at either end of a pair."""
+    return pairs.select(F.explode(F.array("src", "dst")).alias("station_id")).distinct()
 
 
 def station_importance_rank(
@@ -46,11 +43,12 @@ def station_importance_rank(
     normalised to sum 1 at the end.
     """
     c = F.col
-    nodes = station_nodes(facts).checkpoint(eager=True)
+    pairs = station_pairs(facts)
+    nodes = station_nodes(pairs).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("station_id", F.lit(0.0).alias("rank"))
-    edges = directed_edges(facts)
+    edges = pairs.where("src <> dst")
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (c("w") / c("out_w")).alias("p")).checkpoint(eager=True)
@@ -83,6 +81,7 @@ def station_importance_rank(
 
 def station_network_components(facts: DataFrame) -> DataFrame:
     """Connected components of the undirected station graph, labelled by their smallest station id."""
-    found = connected_components(directed_edges(facts), "src", "dst")
-    labels = station_nodes(facts).join(found, F.col("station_id") == F.col("node"), "left")
+    pairs = station_pairs(facts)
+    found = connected_components(pairs, "src", "dst")
+    labels = station_nodes(pairs).join(found, F.col("station_id") == F.col("node"), "left")
     return labels.select("station_id", F.coalesce("component", "station_id").alias("component_id"))

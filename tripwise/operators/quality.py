@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions import month_start
-from tripwise.operators.facts import validation_rules
+from tripwise.operators.facts import FACT_INPUT_COLUMNS, is_valid_trip, validation_rules
+from tripwise.operators.staging import dedup_trips
 from tripwise.schemas import FACT_COLUMNS, NATURAL_KEY, RAW_COLUMNS
 
 CORE_COLUMNS = ["started_at", "ended_at", "duration", "start_station_id", "end_station_id"]
@@ -72,24 +73,17 @@ def natural_key_duplicates(raw: DataFrame) -> DataFrame:
     return per_key.where(F.col("row_count") > 1)
 
 
-def raw_to_facts_reconciliation(raw: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
+def raw_to_facts_reconciliation(raw: DataFrame) -> DataFrame:
     """Raw, staged and fact rows per start month (NULL starts form their own month).
 
-    The three inputs are stacked with a tag and counted in one aggregate, so the
-    NULL month needs no null-safe join.
+    Copies of a trip share its start, so one deduplication that counts them gives all three.
     """
-    tagged = (
-        raw.select(month_start(F.col("started_at")).alias("month"), F.lit(0).alias("_src"))
-        .unionByName(staged.select(month_start(F.col("started_at")).alias("month"), F.lit(1).alias("_src")))
-        .unionByName(facts.select(month_start(F.col("started_at")).alias("month"), F.lit(2).alias("_src")))
+    staged = dedup_trips(raw.select(*FACT_INPUT_COLUMNS), columns=FACT_INPUT_COLUMNS, copies="_copies")
+    return staged.groupBy(month_start(F.col("started_at")).alias("month")).agg(
+        F.sum("_copies").cast("long").alias("raw_rows"),
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.count_if(is_valid_trip()).alias("fact_rows"),
     )
-    src = F.col("_src")
-    counts = tagged.groupBy("month").agg(
-        F.count_if(src == 0).alias("raw_rows"),
-        F.count_if(src == 1).alias("staged_rows"),
-        F.count_if(src == 2).alias("fact_rows"),
-    )
-    return counts.where(F.col("raw_rows") > 0)
 
 
 def duration_clock_mismatch(facts: DataFrame) -> DataFrame:
@@ -104,18 +98,19 @@ def duration_clock_mismatch(facts: DataFrame) -> DataFrame:
 
 
 def trip_change_capture(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Trip ids added, withdrawn or changed between two fact snapshots (audit times ignored)."""
-    compared = [name for name in FACT_COLUMNS if name not in ("trip_id", "processed_at", "added_at")]
-    o = old.select("trip_id", *[F.col(n).alias(f"o_{n}") for n in compared], F.lit(True).alias("_in_old"))
-    n = new.select("trip_id", *[F.col(x).alias(f"n_{x}") for x in compared], F.lit(True).alias("_in_new"))
-    joined = o.join(n, "trip_id", "full_outer")
-    same = None
-    for name in compared:
-        eq = F.col(f"o_{name}").eqNullSafe(F.col(f"n_{name}"))
-        same = eq if same is None else (same & eq)
+    """Trip ids added, withdrawn or changed between two fact snapshots (audit times ignored).
+
+    Joined on the natural key, which the trip id stands for: both snapshots are already
+    distributed by it after their deduplication.
+    """
+    compared = [name for name in FACT_COLUMNS if name not in ("trip_id", "processed_at", "added_at", *NATURAL_KEY)]
+    row = F.struct(*compared)
+    o = old.select(*NATURAL_KEY, F.col("trip_id").alias("_old_id"), row.alias("_old"))
+    n = new.select(*NATURAL_KEY, F.col("trip_id").alias("_new_id"), row.alias("_new"))
     change = (
-        F.when(F.col("_in_old").isNull(), "added")
-        .when(F.col("_in_new").isNull(), "withdrawn")
-        .when(~same, "changed")
+        F.when(F.col("_old_id").isNull(), "added")
+        .when(F.col("_new_id").isNull(), "withdrawn")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "changed")
     )
-    return joined.select("trip_id", change.alias("change")).where(F.col("change").isNotNull())
+    joined = o.join(n, NATURAL_KEY, "full_outer")
+    return joined.select(F.coalesce("_old_id", "_new_id").alias("trip_id"), change.alias("change")).where("change is not null")

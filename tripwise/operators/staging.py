@@ -11,19 +11,24 @@ from tripwise.operators._common import timestamp_literal
 from tripwise.schemas import NATURAL_KEY, RAW_COLUMNS
 
 
-def dedup_trips(raw: DataFrame, keys: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+def dedup_trips(
+    raw: DataFrame, keys: list[str] | None = None, columns: list[str] | None = None, copies: str | None = None
+) -> DataFrame:
     """Keep one whole row per key; NULL key parts group together.
 
     The survivor is the smallest row by the non-key columns in schema order,
     descriptions last, so it is the same trip whether or not they are asked for. It is taken with an aggregate rather than
     a window: the partial aggregate runs before the shuffle, so a key held by a huge
     number of copies (for example all-NULL keys) never lands whole in one task.
+    ``copies`` names an extra column with the number of rows of each key.
     """
     keys = keys or NATURAL_KEY
     columns = columns or RAW_COLUMNS
     rest = sorted((c for c in columns if c not in keys), key=lambda c: c.endswith("_description"))
-    kept = raw.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
-    return kept.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*columns)
+    counted = [F.count(F.lit(1)).alias(copies)] if copies else []
+    kept = raw.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"), *counted)
+    values = kept.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest], *([copies] if copies else []))
+    return values.select(*columns, *([copies] if copies else []))
 
 
 def staged_trips(

@@ -122,10 +122,11 @@ def station_name_history(facts: DataFrame) -> DataFrame:
 def station_latest_attributes(facts: DataFrame) -> DataFrame:
     """One row per station: name and position as given by its latest use.
 
-    max(struct(used_at, ...)) is an aggregate, so it combines map-side like any other.
+    The latest use of each name and position is found first: that aggregate needs no
+    sorting, and leaves few rows to choose from.
     """
     c = F.col
-    uses = station_uses(facts)
+    uses = station_uses(facts).groupBy("station_id", "station_name", "latitude", "longitude").agg(F.max("used_at").alias("used_at"))
     latest = uses.groupBy("station_id").agg(
         F.max(F.struct("used_at", "station_name", "latitude", "longitude")).alias("_last")
     )
