@@ -1,11 +1,14 @@
 """Generic checks and starter models on small inputs with known violations."""
 
+import datetime as dt
+
 import pytest
 
 from tripwise import jobs
 from tripwise.operators import examples, quality
 from tripwise.operators.facts import trip_facts, trip_facts_from_raw
 from tripwise.operators.staging import staged_trips
+from tripwise.schemas import RAW_SCHEMA
 from tripwise.session import read_table
 
 NOW = "2025-07-10 06:00:00"
@@ -60,3 +63,12 @@ def test_change_capture_lists_every_difference(spark, data_dir, scale):
     want += [(i, "changed") for i in old.keys() & new.keys() if old[i] != new[i]]
     assert {kind for _, kind in want} == {"added", "withdrawn", "changed"}
     assert sorted(map(tuple, jobs.trip_change_capture(spark, folder).collect())) == sorted(want)
+
+
+def test_no_description_is_shuffled_to_find_duplicates(spark):
+    row = (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), 60, 1, "a", None, 1.0, 2.0, 2, "b", "x", 1.0, 2.0)
+    moved = row[:5] + ("x",) + row[6:10] + (None,) + row[11:]  # the same text in another column
+    found = quality.natural_key_duplicates(spark.createDataFrame([row, row, moved], RAW_SCHEMA))
+    assert [(r.row_count, r.variants) for r in found.collect()] == [(3, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("description" in line for line in plan.splitlines() if "Aggregate" in line)

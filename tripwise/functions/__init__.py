@@ -1,7 +1,7 @@
 """Column-level functions: each takes and returns pyspark Columns, so they stay inside codegen."""
 
 from tripwise.functions.geo import haversine_km, speed_kmh
-from tripwise.functions.keys import route_id, surrogate_key, timestamp_text
+from tripwise.functions.keys import route_id, row_digest, surrogate_key, timestamp_text
 from tripwise.functions.rounding import half_up_div, half_up_tenths, tenths_to_double
 from tripwise.functions.timeparts import (
     day_of_week,
@@ -21,6 +21,7 @@ __all__ = [
     "is_weekend",
     "month_start",
     "route_id",
+    "row_digest",
     "season",
     "speed_kmh",
     "surrogate_key",

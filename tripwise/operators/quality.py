@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions import month_start
+from tripwise.functions import month_start, row_digest
 from tripwise.operators.facts import FACT_INPUT_COLUMNS, is_valid_trip, validation_rules
 from tripwise.operators.staging import dedup_trips
 from tripwise.schemas import FACT_COLUMNS, NATURAL_KEY, RAW_COLUMNS
@@ -64,9 +64,12 @@ def natural_key_duplicates(raw: DataFrame) -> DataFrame:
     """Natural keys held by more than one row, with how many distinct rows the copies form.
 
     Two grouped aggregates (whole row, then key) keep NULLs equal and never gather
-    a key's rows into a list.
+    a key's rows into a list. The other columns of a row take part as a digest, so no text
+    is shuffled.
     """
-    distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rest = [c for c in RAW_COLUMNS if c not in NATURAL_KEY]
+    keyed = raw.select(*NATURAL_KEY, row_digest(rest).alias("_digest"))
+    distinct_rows = keyed.groupBy(*NATURAL_KEY, "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(*NATURAL_KEY).agg(
         F.sum("_copies").cast("long").alias("row_count"), F.count(F.lit(1)).alias("variants")
     )
