@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripwise.llm import jobs, neighbours
 from tripwise.llm.bpe import token_ids
 from tripwise.llm.compression import fit_bands, quality_rules
-from tripwise.llm.examples import labelled_examples
+from tripwise.llm.examples import known_labels, labelled_examples
 from tripwise.llm.mixing import copies, expand, source_targets
 from tripwise.llm.parity_join import near_duplicates
 from tripwise.session import new_work_dir, read_table, shared_dir
@@ -21,8 +21,9 @@ from tripwise.session import new_work_dir, read_table, shared_dir
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the base counts and the compression bands, which are learned from the labelled ones."""
-    examples = labelled_examples(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), "quality", jobs.BAND_EXAMPLES)
-    return quality_rules(documents, fit_bands(examples), "_rules").where("_rules.kept").drop("_rules")
+    labels = known_labels(read_table(spark, tables_dir, "labels"), "quality")
+    bands = fit_bands(read_table(spark, tables_dir, "documents").select("doc_id", "text"), labels=labels)
+    return quality_rules(documents, bands, "_rules").where("_rules.kept").drop("_rules")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tripwise.llm import bpe, classifier, licences, mixing, neighbours, ring, token_store
 from tripwise.llm.compression import fit_bands, quality_rules
+from tripwise.llm.examples import known_labels
 from tripwise.llm.wavelet import WaveletMatrix
 from tripwise.session import new_work_dir
 
@@ -94,6 +95,17 @@ def test_bands_follow_the_length_of_clean_texts(spark):
     assert not any(r.kept for r in held if r.label == 0)
 
 
+def test_bands_are_fitted_to_all_labelled_texts(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(2000)]
+    texts = [(i, _prose(rng, words, int(2 ** rng.uniform(8, 11.9)))) for i in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = known_labels(documents.select("doc_id", F.lit(1).alias("quality")), "quality")
+    rows = np.array(quality_rules(documents).select(F.log2(F.octet_length("text")), "rules.ratio").collect())
+    found, length = fit_bands(documents, labels=labels), np.linspace(8.5, 11.5, 7)
+    assert np.allclose(np.polyval(found.middle, length), np.polyval(np.polyfit(*rows.T, 3), length), atol=1e-6)
+
+
 def test_a_bad_stretch_is_found_anywhere(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 9))) for _ in range(2000)]

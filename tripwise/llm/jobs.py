@@ -19,7 +19,7 @@ from tripwise.llm import classifier, language_model, multi_index, neighbours, pa
 from tripwise.llm.bpe import coder
 from tripwise.llm.compression import fit_bands, quality_rules
 from tripwise.llm.divergence import source_divergence
-from tripwise.llm.examples import id_remainder, labelled_examples
+from tripwise.llm.examples import id_remainder, known_labels, labelled_examples
 from tripwise.llm.licences import known_licences, scan_licences
 from tripwise.llm.manifest import folded, merkle_manifest, proof_digest, record_digest
 from tripwise.llm.mixing import copies, source_targets
@@ -33,7 +33,6 @@ SOURCE_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5
 MOST_COPIES = 2
 TOXIC_FROM = 0.3
-BAND_EXAMPLES = 20_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -52,8 +51,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compression_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the compression bands for every document, limits learned from the labels outside the held-out third."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    bands = fit_bands(labelled_examples(documents, labels.where(id_remainder(3) != 1), "quality", BAND_EXAMPLES))
-    return quality_rules(documents.select("doc_id", "text"), bands).select("doc_id", "rules.*")
+    texts = documents.select("doc_id", "text")
+    bands = fit_bands(texts, labels=known_labels(labels.where(id_remainder(3) != 1), "quality"))
+    return quality_rules(texts, bands).select("doc_id", "rules.*")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
