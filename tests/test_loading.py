@@ -399,3 +399,11 @@ def test_history_gives_back_every_run(spark):
         valid = history.where(f"valid_from <= timestamp'{day}' and (valid_to is null or valid_to > timestamp'{day}')")
         assert sorted((r["started_at"], r["duration"]) for r in valid.collect()) == sorted((r[0], r[2]) for r in rows)
     assert history.where("valid_from = timestamp'2024-07-01' or valid_to = timestamp'2024-07-01'").count() == 0
+
+
+def test_rows_are_written_by_month_without_a_sort(spark):
+    table, _ = new_raw(spark, [trip("2024-01-03 08:00:00"), trip("2024-02-03 08:00:00")])
+    with tables.month_writes(spark):
+        plan = spark.sql(f"explain insert overwrite {table} select * from {table}").first()[0]
+    assert "InsertIntoHadoopFs" in plan and "Sort" not in plan
+    assert spark.conf.get(tables.OVERWRITE_MODE).lower() == "static"
