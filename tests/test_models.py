@@ -1,9 +1,10 @@
 """Hand-checked trips: thresholds, direction, renames and rounding."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripwise.operators.facts import trip_facts
@@ -140,3 +141,17 @@ def test_facts_and_row_types(spark):
     assert types["started_at"] == "timestamp_ntz" and types["processed_at"] == "timestamp"
     assert types["hour_of_day"] == "int" and types["day_of_week"] == "int" and types["duration"] == "bigint"
     assert isinstance(facts.first(), Row)
+
+
+def test_trips_with_a_whole_key_are_shuffled_before_they_are_sorted(spark, sf0001):
+    from tripwise import jobs
+
+    plan = jobs._facts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("SortAggregate")
+
+
+def test_staging_keeps_one_row_of_each_incomplete_key(spark):
+    a = golden_raw(spark).limit(1)
+    nameless = a.withColumn("ended_at", F.lit(None).cast("timestamp_ntz"))
+    staged = staged_trips(reduce(DataFrame.union, [a, a, nameless, nameless, nameless.withColumn("started_at", F.col("ended_at"))]), NOW)
+    assert staged.count() == 3 and staged.where("ended_at is null").count() == 2
