@@ -151,3 +151,9 @@ def test_a_quoted_empty_number_is_null(spark):
     row = parse_one(spark, with_field(2, '""'))
     assert row.reason is None and row.duration is None
     assert parse_one(spark, with_field(4, '""')).start_station_name == ""
+
+
+def test_lines_are_spread_before_they_are_matched(spark, sf0001):
+    lines = read_table(spark, sf0001, "trip_csv_lines")
+    plan = parse_landing(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" in plan and "RLIKE" not in plan[plan.rindex("Exchange") :]
