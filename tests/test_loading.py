@@ -407,3 +407,11 @@ def test_rows_are_written_by_month_without_a_sort(spark):
         plan = spark.sql(f"explain insert overwrite {table} select * from {table}").first()[0]
     assert "InsertIntoHadoopFs" in plan and "Sort" not in plan
     assert spark.conf.get(tables.OVERWRITE_MODE).lower() == "static"
+
+
+def test_a_first_load_writes_rows_where_they_are(spark):
+    table, _ = new_raw(spark, [])
+    rows = [trip("2024-01-03 08:00:00"), trip("2024-02-03 08:00:00")]
+    two_tasks = spark.createDataFrame(spark.sparkContext.parallelize(rows * 2, 2), RAW_SCHEMA)
+    tables.append_rows(two_tasks, table, RAW_SCHEMA.fieldNames(), in_place=True)
+    assert spark.table(table).count() == 4 and len(spark.table(table).inputFiles()) == 4
