@@ -141,6 +141,17 @@ def test_filter_reads_back_the_order_of_magnitude():
     assert (part.levels(rng.integers(0, 1 << 63, 50_000).astype(np.uint64)) > 0).mean() < 0.05
 
 
+def test_filter_of_many_pages_is_as_exact_as_one_page():
+    rng = np.random.default_rng(4)
+    held, pages = rng.integers(0, 1 << 63, 400_000).astype(np.uint64), 40
+    page = language_model.page_of(held, pages)
+    bits = [language_model.build_page(held[page == i], np.ones((page == i).sum(), int)) for i in range(pages)]
+    starts = np.cumsum([0, *(len(b) * 8 >> language_model.SEGMENT_BITS for b in bits)])
+    part = language_model.FilterPart(pages, 0, starts, np.concatenate(bits))
+    assert (part.levels(held) >= 1).all() and (part.levels(held) > 1).mean() < 0.05
+    assert (part.levels(rng.integers(0, 1 << 63, 50_000).astype(np.uint64)) > 0).mean() < 0.05
+
+
 def test_held_out_texts_score_above_word_counts_alone(spark, sf001):
     documents = read_table(spark, sf001, "documents").select("doc_id", "text")
     model = language_model.train(documents.where("doc_id % 5 <> 0"))

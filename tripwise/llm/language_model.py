@@ -43,6 +43,11 @@ def _scaled(grams: np.ndarray, seed: int, size: np.ndarray | int) -> np.ndarray:
     return ((mixed(grams + np.uint64(seed)) >> np.uint64(32)) * np.asarray(size, np.uint64) >> np.uint64(32)).astype(np.int64)
 
 
+def page_of(grams: np.ndarray, pages: int) -> np.ndarray:
+    """The page of each entry. It tells nothing of the entry's segment, so a page's entries fill all its segments evenly."""
+    return _scaled(mixed(grams * np.uint64(0xA24BAED4963EE407)), 1, pages)
+
+
 def _bits(grams: np.ndarray, level: int) -> list[np.ndarray]:
     """The places in its segment that stand for an entry at a level."""
     spread = mixed(mixed(grams + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xA24BAED4963EE407))
@@ -73,16 +78,17 @@ class FilterPart:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The highest level of each entry, 0 for one that isn't in these pages."""
-        page = _scaled(grams, 1, self.pages) - self.first
+        page = page_of(grams, self.pages) - self.first
         left = np.flatnonzero((page >= 0) & (page < len(self.starts) - 1))
         left = left[np.diff(self.starts)[page[left]] > 0]
         page, found = page[left], np.zeros(len(grams), np.uint8)
         segment = (self.starts[page] + _scaled(grams[left], 2, np.diff(self.starts)[page])) << SEGMENT_BITS
         for level in range(1, 64):
-            for i in range(PROBES):
-                at = segment + _bits(grams[left], level)[i]
-                held = (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-                left, segment = left[held], segment[held]
+            held = np.ones(len(left), bool)
+            for places in _bits(grams[left], level):
+                at = segment + places
+                held &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            left, segment = left[held], segment[held]
             if not len(left):
                 break
             found[left] = level
@@ -134,7 +140,7 @@ def train(texts: DataFrame, page_text: int = PAGE_TEXT) -> Model:
                 pairs = np.concatenate([pairs, np.full(len(part), BEGIN)])
                 for values in (np.delete(tokens, starts[:-1]), pairs):
                     grams, counts = np.unique(values, return_counts=True)
-                    page = _scaled(grams, 1, pages)
+                    page = page_of(grams, pages)
                     order = np.argsort(page, kind="stable")
                     cuts = np.searchsorted(page[order], places)
                     for held in (grams[order], counts[order].astype(np.uint32)):
