@@ -9,6 +9,9 @@ import os
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripwise.schemas import RAW_SCHEMA
 
 INPUT_TABLES = ("bike_trips", "bike_trips_previous", "trip_csv_lines")
 
@@ -65,3 +68,11 @@ def assert_same_rows(actual, expected, columns) -> None:
     assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
     for x, y in zip(a, e):
         assert x == y, f"first difference: {x} != {y}"
+
+
+def made_up_trips(spark, number):
+    """So many valid raw trips, made up for the tests: one an hour, between a few stations."""
+    side = lambda s, n: [f"id % {n} + 1 as {s}_station_id", f"concat('Stop ', id % {n}) as {s}_station_name", f"'by the road' as {s}_station_description", f"59.9 + id % {n} / 1000D as {s}_station_latitude", f"10.7D as {s}_station_longitude"]
+    start = "timestamp_ntz'2024-01-05 08:00:00' + make_dt_interval(0, id)"
+    rows = spark.range(number).selectExpr(f"{start} as started_at", f"{start} + interval 9 minutes as ended_at", "540L as duration", *side("start", 5), *side("end", 7))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, made_up_trips
 from tripwise import jobs
 from tripwise.operators.facts import trip_facts_by_month, trip_facts_from_raw
+from tripwise.operators import staging
 from tripwise.operators.routes import route_kpis
 from tripwise.plans import refresh
 from tripwise.schemas import FACT_COLUMNS, RAW_SCHEMA
@@ -39,6 +40,17 @@ def test_facts_by_month_are_the_same_facts_after_one_shuffle(spark, odd_dir):
     assert _shuffles(found) == 1 and _shuffles(written) == 2
 
 
+@pytest.mark.parametrize("build", [trip_facts_by_month, trip_facts_from_raw])
+def test_tasks_grow_in_number_with_the_trips(spark, monkeypatch, build):
+    """The session shuffles into 8 parts; larger tables get more, so that no task has to sort ever more trips."""
+    trips = made_up_trips(spark, 600)
+    few = build(trips, jobs.RUN_NOW)
+    monkeypatch.setattr(staging, "TASK_TRIPS", 20)
+    many = build(trips, jobs.RUN_NOW)
+    assert few.rdd.getNumPartitions() <= 8 and many.rdd.getNumPartitions() == 30
+    assert_same_rows(many, few.toPandas(), FACT_COLUMNS)
+
+
 @pytest.mark.parametrize("most", [0, 1 << 20])
 def test_upserts_and_purges_do_not_depend_on_how_ids_are_joined(spark, sf0001, monkeypatch, most):
     monkeypatch.setattr(refresh, "BROADCAST_IDS", most)
