@@ -12,6 +12,8 @@ from tripwise.operators.facts import enrich_trips, is_valid_trip
 from tripwise.schemas import NATURAL_KEY, RAW_COLUMNS
 from tripwise.session import shared_dir
 
+# So many days of stations are broadcast at most.
+BROADCAST_DAYS = 1 << 20
 SIDES = {"start": "started_at", "end": "ended_at"}
 
 
@@ -35,13 +37,17 @@ def positions_at(reports: DataFrame, wanted: DataFrame) -> DataFrame:
     within days that are asked for. Other days count with their first and last report, so a
     busy station's history is never ordered in one task. Stations without a report are left out.
     """
+    shared_dir(reports.sparkSession)
     day = F.col("at").cast("date").alias("day")
     # negated, so that the greatest of several reports at one time is the one at the smallest position
     latest = F.struct("at", (-F.col("latitude")).alias("south"), (-F.col("longitude")).alias("west"))
     reports, wanted = reports.select("*", day, latest.alias("report")), wanted.select("station_id", "at", day).distinct()
     asked = wanted.select("station_id", "day", F.lit(True).alias("asked")).distinct()
 
-    days = reports.groupBy("station_id", "day").agg(F.min(F.struct("at", "latitude", "longitude")).alias("first"), F.max("report").alias("last"))
+    # plain times are compared first, which takes no sort; only the reports at each day's first and last time are compared whole
+    ends = reports.groupBy("station_id", "day").agg(F.min("at").alias("from"), F.max("at").alias("to")).checkpoint()
+    outermost = reports.join(F.broadcast(ends) if ends.count() <= BROADCAST_DAYS else ends, ["station_id", "day"]).where(F.col("at").isin(F.col("from"), F.col("to")))
+    days = outermost.groupBy("station_id", "day").agg(F.min(F.struct("at", "latitude", "longitude")).alias("first"), F.max("report").alias("last"))
     station = Window.partitionBy("station_id")
     before = station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.join(asked, ["station_id", "day"], "full").select("station_id", "day", "asked", F.max("last").over(before).alias("earlier"), F.min("first").over(station).alias("opening"))
