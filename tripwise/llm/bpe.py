@@ -25,6 +25,8 @@ from tripwise.llm.words import Remembered, ragged_take, slices, split_words
 
 #: Below this code point no character combines with another, and lower-casing needs no context.
 SIMPLE_LIMIT = "ɐ"
+#: So many words and pieces stay encoded in each worker process, which outlives its tasks. The first ones hold the frequent ones.
+REMEMBERED = 40_000
 
 
 def byte_alphabet() -> list[str]:
@@ -44,8 +46,7 @@ class BoundaryBpe:
         self.suffix = model["end_of_word_suffix"]
         if not self.suffix or spec["decoder"] is not None:
             raise ValueError("the tokenizer file must have an end-of-word suffix and no decoder")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.normalize = self.tokenizer.normalizer.normalize_str
+        self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.shown = dict(enumerate(byte_alphabet()))
         merges = [tuple(m) for m in model["merges"]]
@@ -59,8 +60,8 @@ class BoundaryBpe:
         for token, i in [*model["vocab"].items(), *self.special.items()]:
             strings[i] = token
         self.strings = pa.array(strings, pa.large_string())
-        self.piece_ids = Remembered(self._encode_pieces, 200_000)
-        self.word_ids = Remembered(self._encode_words, 150_000)
+        self.piece_ids = Remembered(self._encode_pieces, REMEMBERED)
+        self.word_ids = Remembered(self._encode_words, REMEMBERED)
 
     def _neighbours(self, vocab: dict[str, int]) -> tuple[set, set]:
         """Byte pairs inside tokens: those before a word's last byte, and those that end a word."""
